@@ -1,13 +1,13 @@
-"""Point-in-time aggregates: for each query row, the sum and count of history
-rows with the same key whose time is strictly earlier.
+"""Point-in-time aggregates: for each query row, aggregates of the history rows
+with the same key whose time is strictly earlier.
 
 A window partitioned by the key alone would put all rows of a key (for example
 one of 24 hours of the day) in one task, and a range join would compare every
 query with every history row.  Time is therefore cut into fixed buckets:
 
-* history is pre-aggregated per (key, bucket), forward-filled over the dense
-  range of buckets and summed cumulatively; that table grows with the time
-  span, not with the number of rows, and gives the total before each bucket;
+* history is pre-aggregated per (key, bucket), laid over the dense range of
+  buckets and accumulated; that table grows with the time span, not with the
+  number of rows, and gives the aggregate of everything before each bucket;
 * inside one (key, bucket) the query rows and the history rows are merged in a
   window ordered by (time, kind), queries first on equal times, which gives the
   strictly-earlier part of the query's own bucket.
@@ -17,40 +17,50 @@ Finer buckets make the window partitions smaller and the prefix table larger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_AGG = {"sum": F.sum, "min": F.min, "max": F.max}
+_COMBINE = {"sum": lambda a, b: a + b, "min": F.least, "max": F.greatest}
 
-def _bucket(ts, bucket_seconds: int):
+
+def _bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
-def prior_sum_count(
+def prior_aggregates(
     queries: DataFrame,
     history: DataFrame,
-    key: str,
+    key: str | None,
     query_time: str,
     history_time: str,
-    value: str,
-    bucket_seconds: int = 60,
-    sum_col: str = "prior_sum",
+    aggregates: dict[str, tuple[str, Column]],
     count_col: str = "prior_count",
+    bucket_seconds: int = 60,
 ) -> DataFrame:
-    """``queries`` with ``sum_col``/``count_col`` over strictly earlier history.
+    """``queries`` plus one column per aggregate over strictly earlier history.
 
-    History rows with a NULL key, time or value are ignored; a query with a
-    NULL key or time gets a sum of 0 and a count of 0.
+    ``aggregates`` maps an output name to (``sum`` | ``min`` | ``max``, a column
+    of ``history``).  ``count_col`` counts the earlier history rows.  With
+    ``key=None`` all rows share one key.  History rows with a NULL key or time
+    are ignored; a query with a NULL key or time sees no history (sums and
+    counts 0, minima and maxima NULL).
     """
-    q = queries.withColumn("_k", F.col(key)).withColumn("_t", F.col(query_time))
-    q = q.withColumn("_b", _bucket(F.col("_t"), bucket_seconds)).withColumn("_kind", F.lit(0))
+    key_col = F.col(key) if key else F.lit(0)
+    names = list(aggregates)
+    q = (
+        queries.withColumn("_k", key_col)
+        .withColumn("_t", F.col(query_time))
+        .withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
+        .withColumn("_kind", F.lit(0))
+    )
+    hist_key = F.col(key) if key else F.lit(0)
     h = (
-        history.where(
-            F.col(key).isNotNull() & F.col(history_time).isNotNull() & F.col(value).isNotNull()
-        )
+        history.where(hist_key.isNotNull() & F.col(history_time).isNotNull())
         .select(
-            F.col(key).alias("_k"),
+            hist_key.alias("_k"),
             F.col(history_time).alias("_t"),
-            F.col(value).cast("double").alias("_v"),
+            *[col.alias(f"_v_{name}") for name, (_, col) in aggregates.items()],
         )
         .withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
         .withColumn("_kind", F.lit(1))
@@ -63,13 +73,16 @@ def prior_sum_count(
         .orderBy("_t", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    merged = merged.withColumn("_in_sum", F.sum(F.coalesce("_v", F.lit(0.0))).over(in_bucket))
-    merged = merged.withColumn("_in_cnt", F.sum(F.col("_kind")).over(in_bucket))
-    q_rows = merged.where(F.col("_kind") == 0).drop("_v")
+    running = [F.sum("_kind").over(in_bucket).alias("_in_cnt")]
+    for name, (kind, _) in aggregates.items():
+        running.append(_AGG[kind](f"_v_{name}").over(in_bucket).alias(f"_in_{name}"))
+    q_rows = merged.select("*", *running).where(F.col("_kind") == 0)
+    q_rows = q_rows.drop(*[f"_v_{name}" for name in names])
 
-    # Totals of all earlier buckets, over the dense bucket range of each key.
+    # Aggregates of all earlier buckets, over the dense bucket range of each key.
     per_bucket = h.groupBy("_k", "_b").agg(
-        F.sum("_v").alias("_b_sum"), F.count(F.lit(1)).alias("_b_cnt")
+        F.count(F.lit(1)).alias("_bc"),
+        *[_AGG[kind](f"_v_{name}").alias(f"_bv_{name}") for name, (kind, _) in aggregates.items()],
     )
     span = (
         q.select("_k", "_b")
@@ -80,24 +93,59 @@ def prior_sum_count(
     )
     dense = span.select("_k", F.explode(F.sequence("_lo", "_hi")).alias("_b"))
     before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = (
-        dense.join(per_bucket, ["_k", "_b"], "left")
-        .select(
-            "_k",
-            "_b",
-            F.coalesce(F.sum("_b_sum").over(before), F.lit(0.0)).alias("_pre_sum"),
-            F.coalesce(F.sum("_b_cnt").over(before), F.lit(0)).alias("_pre_cnt"),
-        )
+    prefix = dense.join(per_bucket, ["_k", "_b"], "left").select(
+        "_k",
+        "_b",
+        F.sum("_bc").over(before).alias("_pre_cnt"),
+        *[
+            _AGG[kind](f"_bv_{name}").over(before).alias(f"_pre_{name}")
+            for name, (kind, _) in aggregates.items()
+        ],
     )
     out = q_rows.join(prefix, ["_k", "_b"], "left")
     has_time = F.col("_k").isNotNull() & F.col("_t").isNotNull()
-    out = out.withColumn(
-        sum_col,
-        F.when(has_time, F.coalesce("_pre_sum", F.lit(0.0)) + F.col("_in_sum")).otherwise(0.0),
-    ).withColumn(
-        count_col,
+    cols = [
         F.when(has_time, F.coalesce("_pre_cnt", F.lit(0)) + F.col("_in_cnt"))
         .otherwise(0)
-        .cast("long"),
+        .cast("long")
+        .alias(count_col)
+    ]
+    for name, (kind, _) in aggregates.items():
+        pre, inb = F.col(f"_pre_{name}"), F.col(f"_in_{name}")
+        if kind == "sum":
+            value = F.coalesce(pre, F.lit(0)) + F.coalesce(inb, F.lit(0))
+            cols.append(F.when(has_time, value).otherwise(F.lit(0)).alias(name))
+        else:
+            value = F.coalesce(_COMBINE[kind](pre, inb), pre, inb)
+            cols.append(F.when(has_time, value).alias(name))
+    drop = ["_k", "_t", "_b", "_kind", "_in_cnt", "_pre_cnt"]
+    drop += [f"_in_{n}" for n in names] + [f"_pre_{n}" for n in names]
+    return out.select("*", *cols).drop(*drop)
+
+
+def prior_sum_count(
+    queries: DataFrame,
+    history: DataFrame,
+    key: str,
+    query_time: str,
+    history_time: str,
+    value: str,
+    bucket_seconds: int = 60,
+    sum_col: str = "prior_sum",
+    count_col: str = "prior_count",
+) -> DataFrame:
+    """Sum and count of strictly earlier history values with the same key.
+
+    History rows with a NULL value are ignored.
+    """
+    kept = history.where(F.col(value).isNotNull())
+    return prior_aggregates(
+        queries,
+        kept,
+        key,
+        query_time,
+        history_time,
+        {sum_col: ("sum", F.col(value).cast("double"))},
+        count_col=count_col,
+        bucket_seconds=bucket_seconds,
     )
-    return out.drop("_k", "_t", "_b", "_kind", "_in_sum", "_in_cnt", "_pre_sum", "_pre_cnt")

@@ -211,3 +211,41 @@ def lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.error_quantiles(_errors(Tables(spark, tables_dir)))
+
+
+# Learners -------------------------------------------------------------------
+
+
+def knn_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest-neighbour estimate of each labelled trip before it is learned."""
+    from latelabel.plans import training
+
+    return training.knn_predictions(Tables(spark, tables_dir))
+
+
+def scaler_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's standardization statistics after all its samples."""
+    from latelabel.plans import training
+
+    return training.scaler_state(Tables(spark, tables_dir))
+
+
+def scaler_states_by_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's standardization statistics at the end of every hour."""
+    from latelabel.plans import training
+
+    return training.scaler_states_by_step(Tables(spark, tables_dir))
+
+
+def linear_model_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear-regression weights after each hourly gradient step."""
+    from latelabel.plans import training
+
+    return training.linear_model_steps(Tables(spark, tables_dir))
+
+
+def adaptive_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decision-tree prediction of each labelled trip before it is learned."""
+    from latelabel.plans import training
+
+    return training.adaptive_tree(Tables(spark, tables_dir))
