@@ -249,3 +249,96 @@ def adaptive_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     from latelabel.plans import training
 
     return training.adaptive_tree(Tables(spark, tables_dir))
+
+
+# Model table ----------------------------------------------------------------
+
+
+def publish_initial_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version 0 of every registered model: untrained, predicting 0."""
+    from latelabel.sources.models import initial_versions
+
+    return initial_versions(Tables(spark, tables_dir).model_specs)
+
+
+def _trained(t: Tables):
+    from latelabel.learners.samples import from_training_samples
+    from latelabel.plans import models
+
+    samples = from_training_samples(training_samples_of(t))
+    return models.train_models(t.model_specs, samples)
+
+
+def train_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every model, trained hour by hour on its own samples."""
+    versions, _ = _trained(Tables(spark, tables_dir))
+    return versions
+
+
+def latest_models(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The newest stored version of every model as of ``as_of`` (default: latest)."""
+    from latelabel.sources.models import latest_models as latest
+
+    t = Tables(spark, tables_dir)
+    versions, _ = _trained(t)
+    return latest(versions, t.model_specs, as_of)
+
+
+def score_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip's point-in-time features scored by the version in force at its start."""
+    from pyspark.sql import functions as F
+
+    from latelabel.plans import models
+
+    t = Tables(spark, tables_dir)
+    _, fitted = _trained(t)
+    pit = features.features_point_in_time(events.first_seen(t.pick_ups), t.drop_offs)
+    queries = pit.select(
+        F.col("trip_id").alias("query_id"),
+        F.col("passenger_count").cast("double").alias("x0"),
+        F.col("is_weekend").cast("double").alias("x1"),
+        F.col("l1_distance").alias("x2"),
+        F.col("avg_speed_by_hour").alias("x3"),
+        F.col("hour_cos").alias("x4"),
+        F.col("hour_sin").alias("x5"),
+        F.col("pick_up_at").alias("cutoff"),
+    )
+    return models.score(fitted, queries).select(
+        F.col("query_id").alias("trip_id"), "model", "version", "prediction"
+    )
+
+
+def backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip history replayed through the loop: the prediction log."""
+    from latelabel.plans.backtest import backtest as run
+
+    t = Tables(spark, tables_dir)
+    return run(t.trips, t.model_specs)
+
+
+def scaled_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each registered model as a scaler chained to its regressor: per model its
+    family and its own final scaler statistics, from its own samples only."""
+    from latelabel.plans import training
+
+    t = Tables(spark, tables_dir)
+    return (
+        t.model_specs.select("model", "family")
+        .join(training.scaler_state(t), "model", "left")
+        .select("model", "family", "feature", "n", "mean", "variance")
+    )
+
+
+# Trip history as events -----------------------------------------------------
+
+
+def split_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from latelabel.sources.trips import split_trip_events as split
+
+    return split(Tables(spark, tables_dir).trips)
+
+
+def encode_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from latelabel.sources.trips import encode_trip_events as encode, split_trip_events as split
+
+    return encode(split(Tables(spark, tables_dir).trips))
