@@ -105,6 +105,10 @@ def read_topic(
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    if name.endswith(".parquet") and "*" not in name:
+        # A single capture file: stream its folder, restricted to that file name.
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
