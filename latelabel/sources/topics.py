@@ -169,15 +169,34 @@ def classify_records(raw: DataFrame, topic: str) -> DataFrame:
 
 
 def _dedupe_copies(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset).
 
+    Copies of a record are equal byte for byte, so their decoded rows are
+    equal too and a hash ``distinct`` over the typed columns keeps one: it
+    combines map-side and needs no sort.
+    """
+    return df.distinct()
+
+
+def _decode(raw: DataFrame, topic: str, fields, dedupe: bool) -> DataFrame:
+    """Typed rows of the accepted records, each value parsed exactly once.
 
-def _accepted(raw: DataFrame, topic: str) -> DataFrame:
-    return classify_records(raw, topic).where(F.col("reason").isNull())
+    The reason and the fields come out of the same projections, and a record
+    yields zero or one row through ``inline``, so there is no filter that the
+    optimizer could push (with a second parse) below the projection.
+    """
+    staged = classify_records(raw, topic)
+    prepared = staged.select(*fields(F.col("doc")), "partition", "offset", "reason")
+    out_cols = [c for c in prepared.columns if c != "reason"]
+    row = F.struct(*[F.col(c) for c in out_cols])
+    typed = prepared.select(F.inline(F.when(F.col("reason").isNull(), F.array(row))))
+    return _dedupe_copies(typed) if dedupe else typed
 
 
 def pick_up_fields(doc: Column) -> list[Column]:
     return [
+        F.col("timestamp").alias("received_at"),
+        F.col("key_text").alias("trip_id"),
         iso_datetime(json_string(doc, "$.pickup_datetime")).alias("pick_up_at"),
         json_int(doc, "$.passenger_count").alias("passenger_count"),
         json_double(doc, "$.pickup_longitude").alias("pick_up_longitude"),
@@ -192,51 +211,71 @@ def decode_pick_ups(raw: DataFrame, dedupe: bool = True) -> DataFrame:
 
     Missing, null or unconvertible fields give NULL in their column only.
     """
-    doc = F.col("doc")
-    typed = _accepted(raw, PICK_UPS).select(
+    return _decode(raw, PICK_UPS, pick_up_fields, dedupe)
+
+
+def drop_off_fields(doc: Column) -> list[Column]:
+    return [
         F.col("timestamp").alias("received_at"),
         F.col("key_text").alias("trip_id"),
-        *pick_up_fields(doc),
-        "partition",
-        "offset",
-    )
-    return _dedupe_copies(typed) if dedupe else typed
+        iso_datetime(json_string(doc, "$.drop_off_datetime")).alias("drop_off_at"),
+    ]
 
 
 def decode_drop_offs(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed drop-off rows; only the field ``drop_off_datetime`` is read."""
-    typed = _accepted(raw, DROP_OFFS).select(
-        F.col("timestamp").alias("received_at"),
-        F.col("key_text").alias("trip_id"),
-        iso_datetime(json_string(F.col("doc"), "$.drop_off_datetime")).alias("drop_off_at"),
-        "partition",
-        "offset",
-    )
-    return _dedupe_copies(typed) if dedupe else typed
+    return _decode(raw, DROP_OFFS, drop_off_fields, dedupe)
+
+
+# The logged feature object, each field kept as a variant until it is cast.
+_FEATURE_VARIANTS = "struct<" + ",".join(f"{name}:variant" for name, _ in FEATURE_FIELDS) + ">"
 
 
 def features_field(doc: Column) -> Column:
     """The logged ``features`` object as a struct; NULL when not an object."""
-    is_object = F.try_variant_get(doc, "$.features", "map<string,variant>").isNotNull()
+    obj = F.try_variant_get(doc, "$.features", _FEATURE_VARIANTS)
     fields = [
-        F.try_variant_get(doc, f"$.features.{name}", type_name).alias(name)
-        for name, type_name in FEATURE_FIELDS
+        F.try_variant_get(obj[name], "$", type_name).alias(name) for name, type_name in FEATURE_FIELDS
     ]
-    return F.when(is_object, F.struct(*fields))
+    return F.when(obj.isNotNull(), F.struct(*fields))
 
 
-def decode_predictions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Prediction log rows: trip, model, logged features and prediction."""
-    doc = F.col("doc")
-    typed = _accepted(raw, PREDICTIONS).select(
+def prediction_fields(doc: Column) -> list[Column]:
+    return [
         F.col("timestamp").alias("received_at"),
         F.split_part(F.col("key_text"), F.lit(KEY_SEPARATOR), F.lit(1)).alias("trip_id"),
         F.split_part(F.col("key_text"), F.lit(KEY_SEPARATOR), F.lit(2)).alias("model"),
         features_field(doc).alias("features"),
         json_double(doc, "$.prediction").alias("prediction"),
+    ]
+
+
+def decode_predictions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Prediction log rows: trip, model, logged features and prediction.
+
+    The feature object is extracted once, in its own projection, before its
+    six fields are cast.
+    """
+    staged = classify_records(raw, PREDICTIONS).withColumn(
+        "_features", F.try_variant_get(F.col("doc"), "$.features", _FEATURE_VARIANTS)
+    )
+    obj = F.col("_features")
+    feats = F.when(
+        obj.isNotNull(),
+        F.struct(*[F.try_variant_get(obj[n], "$", t).alias(n) for n, t in FEATURE_FIELDS]),
+    )
+    prepared = staged.select(
+        F.col("timestamp").alias("received_at"),
+        F.split_part(F.col("key_text"), F.lit(KEY_SEPARATOR), F.lit(1)).alias("trip_id"),
+        F.split_part(F.col("key_text"), F.lit(KEY_SEPARATOR), F.lit(2)).alias("model"),
+        feats.alias("features"),
+        json_double(F.col("doc"), "$.prediction").alias("prediction"),
         "partition",
         "offset",
+        "reason",
     )
+    row = F.struct(*[F.col(c) for c in PREDICTION_COLUMNS])
+    typed = prepared.select(F.inline(F.when(F.col("reason").isNull(), F.array(row))))
     return _dedupe_copies(typed) if dedupe else typed
 
 
