@@ -47,3 +47,35 @@ def stream_ops_perf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monitor_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monitoring table after the last refresh: metric, model, value."""
     return run_service(spark, tables_dir, "monitor").latest_metrics().select("metric", "model", "value")
+
+
+def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip's features as emitted when its first pick-up record arrived."""
+    from latelabel.session import scratch_path
+    from latelabel.streaming.serving import run_features
+
+    service = run_features(spark, tables_dir, scratch_path(spark, "stream-features"))
+    return service.features.read().drop("batch_id")
+
+
+def learn_from_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model table kept by the learning service over the three topics."""
+    from latelabel.session import scratch_path
+    from latelabel.sources.tables import Tables
+    from latelabel.streaming.learning import run_learning
+
+    specs = Tables(spark, tables_dir).model_specs
+    service = run_learning(spark, tables_dir, specs, scratch_path(spark, "learn"))
+    return service.model_table()
+
+
+def serve_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prediction records written by the inference service as pick-ups arrive,
+    with models trained by the learning step of the same loop."""
+    from latelabel.session import scratch_path
+    from latelabel.sources.tables import Tables
+    from latelabel.streaming.serving import run_loop
+
+    specs = Tables(spark, tables_dir).model_specs
+    service = run_loop(spark, tables_dir, specs, scratch_path(spark, "serve"))
+    return service.prediction_records()

@@ -67,9 +67,9 @@ METRICS_SCHEMA = "metric string, model string, value double, change double"
 class TopicPaths:
     """Where the three topic captures land as files."""
 
-    pick_ups: str
-    drop_offs: str
-    predictions: str
+    pick_ups: str | None
+    drop_offs: str | None
+    predictions: str | None
 
     @classmethod
     def in_folder(cls, tables_dir: str) -> "TopicPaths":
@@ -111,9 +111,13 @@ class TripService:
             (topics.DROP_OFFS, paths.drop_offs),
             (topics.PREDICTIONS, paths.predictions),
         ):
+            if path is None:
+                continue
             raw = topics.read_topic(self.spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
             parts.append(raw.withColumn("topic", F.lit(topic)))
-        stream = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        stream = parts[0]
+        for part in parts[1:]:
+            stream = stream.unionByName(part)
         return stream.dropDuplicates(["topic", "partition", "offset"])
 
     def run(self, paths: TopicPaths, max_files_per_trigger: int | None = None, checkpoint: str | None = None):
@@ -149,14 +153,16 @@ class TripService:
             rejected.append(topics.rejected_records(raw, topic, dedupe=False))
         self.quarantine.write(rejected[0].unionByName(rejected[1]).unionByName(rejected[2]), batch_id)
 
+    def _touched(self, batch_id: int) -> DataFrame:
+        """Trip ids of this batch's accepted records, all topics together."""
+        ids = None
+        for log in (self.pick_ups, self.drop_offs, self.predictions):
+            part = log.read(upto=batch_id).where(F.col("batch_id") == batch_id).select("trip_id")
+            ids = part if ids is None else ids.unionByName(part)
+        return ids.distinct()
+
     def _refresh(self, batch_id: int) -> None:
-        new_ids = (
-            self.pick_ups.read(upto=batch_id).where(F.col("batch_id") == batch_id).select("trip_id")
-            .unionByName(self.drop_offs.read(upto=batch_id).where(F.col("batch_id") == batch_id).select("trip_id"))
-            .unionByName(self.predictions.read(upto=batch_id).where(F.col("batch_id") == batch_id).select("trip_id"))
-            .distinct()
-        )
-        touched = new_ids.persist()
+        touched = self._touched(batch_id).persist()
 
         def scoped(log: BatchLog) -> DataFrame:
             return log.read(upto=batch_id).drop("batch_id").join(touched, "trip_id", "left_semi")
