@@ -77,9 +77,15 @@ def backtest(trips: DataFrame, model_specs: DataFrame, bucket_seconds: int = 60)
     queries = featured.select(
         F.col("row_id").alias("query_id"), *x, hour_start(F.col("pick_up_at")).alias("cutoff")
     )
-    fitted = {}
-    for spec in models.registry(model_specs):
-        fitted[spec["model"]] = models.fit(spec["family"], materialize(samples), spec["params"])
+    learned = materialize(samples)
+    # Replays learn from raw history, outliers included: linear steps are
+    # capped by their curvature so that they cannot diverge.
+    fitted = models.fit_all(
+        {
+            spec["model"]: (spec["family"], learned, {"guard": True, **spec["params"]})
+            for spec in models.registry(model_specs)
+        }
+    )
     scored = models.score(fitted, queries)
     return scored.join(
         featured.select(
