@@ -79,3 +79,8 @@ def serve_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     specs = Tables(spark, tables_dir).model_specs
     service = run_loop(spark, tables_dir, specs, scratch_path(spark, "serve"))
     return service.prediction_records()
+
+
+def stream_trip_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips table upserted by trip as records arrive: one row per trip."""
+    return run_service(spark, tables_dir, "stream-trip-state").trip_state.current()

@@ -61,6 +61,10 @@ PERF_PARTS_SCHEMA = "trip_id string, model string, err_sum double, err_n bigint"
 TREND_PARTS_SCHEMA = "trip_id string, model string, step_start timestamp, err_sum double, err_n bigint"
 OPS_PARTS_SCHEMA = "trip_id string, rows bigint, completed bigint, lag_sum double, lag_n bigint"
 METRICS_SCHEMA = "metric string, model string, value double, change double"
+TRIP_STATE_SCHEMA = (
+    "trip_id string, pick_up_received_at timestamp, pick_up_at timestamp, drop_off_at timestamp, "
+    "duration double, models_scored bigint, last_prediction_at timestamp, status string"
+)
 
 
 @dataclass
@@ -100,6 +104,7 @@ class TripService:
         self.perf_parts = KeyedLog(spark, f"{w}/perf_parts", PERF_PARTS_SCHEMA, key)
         self.trend_parts = KeyedLog(spark, f"{w}/trend_parts", TREND_PARTS_SCHEMA, key)
         self.ops_parts = KeyedLog(spark, f"{w}/ops_parts", OPS_PARTS_SCHEMA, key)
+        self.trip_state = KeyedLog(spark, f"{w}/trip_state", TRIP_STATE_SCHEMA, key)
         self.metrics = BatchLog(spark, f"{w}/metrics", METRICS_SCHEMA)
 
     # -- the stream ---------------------------------------------------------
@@ -154,12 +159,22 @@ class TripService:
         self.quarantine.write(rejected[0].unionByName(rejected[1]).unionByName(rejected[2]), batch_id)
 
     def _touched(self, batch_id: int) -> DataFrame:
-        """Trip ids of this batch's accepted records, all topics together."""
-        ids = None
-        for log in (self.pick_ups, self.drop_offs, self.predictions):
-            part = log.read(upto=batch_id).where(F.col("batch_id") == batch_id).select("trip_id")
-            ids = part if ids is None else ids.unionByName(part)
-        return ids.distinct()
+        """Trips whose results this batch can change.
+
+        A trip touched only by predictions matters only once it has a pick-up
+        or a drop-off; skipping the others keeps a trip that is scored all the
+        time but never travels (a health probe) from being recomputed in every
+        batch.
+        """
+        def ids(log, current):
+            rows = log.read(upto=batch_id)
+            rows = rows.where(F.col("batch_id") == batch_id) if current else rows
+            return rows.select("trip_id")
+
+        trip_events = ids(self.pick_ups, True).unionByName(ids(self.drop_offs, True))
+        travelled = ids(self.pick_ups, False).unionByName(ids(self.drop_offs, False))
+        scored = ids(self.predictions, True).join(travelled, "trip_id", "left_semi")
+        return trip_events.unionByName(scored).distinct()
 
     def _refresh(self, batch_id: int) -> None:
         touched = self._touched(batch_id).persist()
@@ -170,7 +185,9 @@ class TripService:
         pu, do, pr = scoped(self.pick_ups), scoped(self.drop_offs), scoped(self.predictions)
         completed = labels.completed_trips(do, pu)
         errors = labels.prediction_errors(pr, completed)
-        self.first_seen.upsert(events.first_seen(pu), touched, batch_id)
+        first = events.first_seen(pu)
+        self.first_seen.upsert(first, touched, batch_id)
+        self.trip_state.upsert(events.trip_state(first, do, pr), touched, batch_id)
         self.completed.upsert(completed, touched, batch_id)
         self.queue.upsert(labels.learning_queue(pr, completed), touched, batch_id)
         self.errors.upsert(errors, touched, batch_id)

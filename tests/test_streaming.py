@@ -55,6 +55,9 @@ def test_stream_equals_batch_and_survives_restart(spark, captures):
     assert perf == {"m1": pytest.approx(200 / 3), "m2": pytest.approx(500.0)}
     ops = service.ops_perf().first()
     assert (ops["prediction_lag"], ops["trips_completed"], ops["trips_in_progress"]) == (1.5, 5, 1)
+    state_cols = ["trip_id", "status", "models_scored", "duration"]
+    expected_state = events.trip_state(events.first_seen(pu), do, pr)
+    assert rows_of(service.trip_state.current(), *state_cols) == rows_of(expected_state, *state_cols)
     batches = service.metrics.read().select("batch_id").distinct().count()
     assert batches > 1
 
