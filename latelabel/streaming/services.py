@@ -311,3 +311,15 @@ def run_service(spark: SparkSession, tables_dir: str, name: str) -> TripService:
     """Run the services over the topic captures of ``tables_dir`` in a fresh folder."""
     service = TripService(spark, scratch_path(spark, name))
     return service.run(TopicPaths.in_folder(tables_dir))
+
+
+class IngestService(TripService):
+    """Only decoding: typed pick-ups, drop-offs and predictions plus quarantine,
+    appended per micro-batch and resumable from the checkpoint."""
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._ingest(batch, batch_id)
+        finally:
+            batch.unpersist()
