@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from latelabel.sources import topics
 from tests.conftest import records, rows_of, ts
 
@@ -121,3 +123,34 @@ def test_features_of_prediction_log(spark):
         2, True, None, 0.5, None)
     assert got["1"]["prediction"] == 12.5
     assert got["2"]["features"] is None and got["2"]["prediction"] == 3.0
+
+
+def test_trip_events_round_trip(spark):
+    from latelabel.sources.trips import encode_trip_events, split_trip_events
+
+    # Made-up trips: one normal, one without a duration, one with a NULL coordinate.
+    trips = spark.createDataFrame(
+        [
+            (7, 2, dt.datetime(2026, 1, 5, 8, 0, 0), 1, -73.98, 40.75, -73.95, 40.77, "N", 600),
+            (12345678901, 1, dt.datetime(2026, 1, 5, 9, 30, 0), None, None, 40.7, -73.9, 40.8, "Y", None),
+            (8, 1, dt.datetime(2026, 1, 5, 10, 0, 0), 3, -73.9, 40.7, -73.9, 40.7, "N", -30),
+        ],
+        "trip_no bigint, vendor_id int, pickup_datetime timestamp, passenger_count int, "
+        "pickup_longitude double, pickup_latitude double, dropoff_longitude double, "
+        "dropoff_latitude double, store_and_fwd_flag string, duration bigint",
+    )
+    events = split_trip_events(trips)
+    ids = sorted({r["trip_id"] for r in events.collect()})
+    assert ids == ["000000007", "000000008", "12345678901"]
+    records = encode_trip_events(events)
+    raw = records.select("key", "value", F.lit(0).alias("partition"),
+                         F.monotonically_increasing_id().alias("offset"), "timestamp", "topic")
+    pu = topics.decode_pick_ups(raw.where(F.col("topic") == "pick-ups").drop("topic"))
+    do = topics.decode_drop_offs(raw.where(F.col("topic") == "drop-offs").drop("topic"))
+    cols = ["trip_id", "pick_up_at", "passenger_count", "pick_up_longitude", "pick_up_latitude",
+            "drop_off_longitude", "drop_off_latitude"]
+    expected = events.where(F.col("kind") == "pick_up").withColumnRenamed("event_at", "pick_up_at")
+    assert rows_of(pu, *cols) == rows_of(expected, *cols)
+    ends = rows_of(do, "trip_id", "drop_off_at")
+    assert ends == [("000000007", dt.datetime(2026, 1, 5, 8, 10, 0)),
+                    ("000000008", dt.datetime(2026, 1, 5, 9, 59, 30))]
