@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelabel.functions.features import (
-    FEATURE_NAMES,
     hour_cos,
     hour_sin,
     is_weekend,

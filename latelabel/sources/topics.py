@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from latelabel.functions.decode import (
     iso_datetime,
     is_json_object_text,
-    json_boolean,
     json_double,
     json_int,
     json_string,
