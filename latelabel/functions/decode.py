@@ -34,9 +34,18 @@ def json_string(variant: Column, path: str) -> Column:
     return F.try_variant_get(variant, path, "string")
 
 
+# An integer written out: optional sign and digits, surrounding blanks allowed.
+INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
+
+
 def json_int(variant: Column, path: str) -> Column:
-    """An integer from a JSON integer or a string holding one; else NULL."""
-    return F.try_variant_get(variant, path, "int")
+    """An integer from a JSON integer or a string holding one; else NULL.
+
+    Fractions (2.5), booleans and out-of-range values give NULL rather than
+    being truncated or coerced.
+    """
+    text = F.try_variant_get(variant, path, "string")
+    return F.when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast("int"))
 
 
 def json_double(variant: Column, path: str) -> Column:

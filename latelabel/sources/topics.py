@@ -259,10 +259,12 @@ def decode_predictions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         "_features", F.try_variant_get(F.col("doc"), "$.features", _FEATURE_VARIANTS)
     )
     obj = F.col("_features")
-    feats = F.when(
-        obj.isNotNull(),
-        F.struct(*[F.try_variant_get(obj[n], "$", t).alias(n) for n, t in FEATURE_FIELDS]),
-    )
+    def field(name, type_name):
+        if type_name == "int":
+            return json_int(obj[name], "$").alias(name)
+        return F.try_variant_get(obj[name], "$", type_name).alias(name)
+
+    feats = F.when(obj.isNotNull(), F.struct(*[field(n, t) for n, t in FEATURE_FIELDS]))
     prepared = staged.select(
         F.col("timestamp").alias("received_at"),
         F.split_part(F.col("key_text"), F.lit(KEY_SEPARATOR), F.lit(1)).alias("trip_id"),

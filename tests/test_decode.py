@@ -154,3 +154,10 @@ def test_trip_events_round_trip(spark):
     ends = rows_of(do, "trip_id", "drop_off_at")
     assert ends == [("000000007", dt.datetime(2026, 1, 5, 8, 10, 0)),
                     ("000000008", dt.datetime(2026, 1, 5, 9, 59, 30))]
+
+
+def test_integer_field_is_strict(spark):
+    values = [("a", 2), ("b", "7"), ("c", 2.5), ("d", True), ("e", "x"), ("f", " 3 "), ("g", None)]
+    raw = records(spark, [(k, {"passenger_count": v}, 0, i, T0) for i, (k, v) in enumerate(values)])
+    got = {r["trip_id"]: r["passenger_count"] for r in topics.decode_pick_ups(raw).collect()}
+    assert got == {"a": 2, "b": 7, "c": None, "d": None, "e": None, "f": 3, "g": None}

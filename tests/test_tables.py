@@ -6,6 +6,7 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from latelabel.plans import reports
 
@@ -34,8 +35,11 @@ def _python_accepts(key, value, predictions):
     return True
 
 
-def test_ingest_counts_follow_the_quality_law(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_ingest_counts_follow_the_quality_law(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{name} is not in TEST_DATA_DIR")
     report = {r["topic"]: r for r in reports.topic_quality_report(spark, folder).collect()}
     for topic, table in (("pick-ups", "pick_up_events"), ("drop-offs", "drop_off_events"),
                          ("predictions", "prediction_events")):
