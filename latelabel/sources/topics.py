@@ -308,3 +308,31 @@ def quarantine(raws: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def prediction_records(scored: DataFrame) -> DataFrame:
+    """Prediction log records for scored trips: key ``trip#model``, JSON value.
+
+    ``scored`` has trip_id, model, the six feature columns and prediction.  The
+    value holds the exact features that were scored and the prediction, with
+    NULL features written as JSON null.  Rows whose trip id or model name
+    contain the key separator are refused (dropped), since their key could not
+    be split back.
+    """
+    names = [name for name, _ in FEATURE_FIELDS]
+    features = F.struct(*[F.col(n) for n in names])
+    value = F.to_json(
+        F.struct(features.alias("features"), F.col("prediction").alias("prediction")),
+        {"ignoreNullFields": "false"},
+    )
+    key = F.concat_ws(KEY_SEPARATOR, F.col("trip_id"), F.col("model"))
+    valid = ~F.col("trip_id").contains(KEY_SEPARATOR) & ~F.col("model").contains(KEY_SEPARATOR)
+    return scored.where(valid).select(
+        "trip_id",
+        "model",
+        features.alias("features"),
+        "prediction",
+        F.encode(key, "UTF-8").alias("key"),
+        F.encode(value, "UTF-8").alias("value"),
+        F.current_timestamp().alias("timestamp"),
+    )

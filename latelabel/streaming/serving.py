@@ -74,24 +74,6 @@ class FeatureService(TripService):
         return self.features.read(upto=batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
-def _encode_records(scored: DataFrame) -> DataFrame:
-    features = F.struct(*[F.col(n) for n in FEATURE_NAMES])
-    value = F.to_json(
-        F.struct(features.alias("features"), F.col("prediction").alias("prediction")),
-        {"ignoreNullFields": "false"},
-    )
-    key = F.concat_ws(topics.KEY_SEPARATOR, F.col("trip_id"), F.col("model"))
-    return scored.select(
-        "trip_id",
-        "model",
-        features.alias("features"),
-        "prediction",
-        F.encode(key, "UTF-8").alias("key"),
-        F.encode(value, "UTF-8").alias("value"),
-        F.current_timestamp().alias("timestamp"),
-    )
-
-
 class LoopService(LearningService, FeatureService):
     """Serve new trips with the stored models, then learn from known outcomes."""
 
@@ -146,7 +128,7 @@ class LoopService(LearningService, FeatureService):
 
         schema = f"{FEATURE_ROW_SCHEMA}, model string, prediction double"
         scored = allowed.mapInPandas(score, schema)
-        records = _encode_records(scored)
+        records = topics.prediction_records(scored)
         self.records_log.write(records, batch_id)
         states.unpersist()
         # The records just written are read back as the prediction log, as the
