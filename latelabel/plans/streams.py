@@ -13,40 +13,40 @@ from latelabel.streaming.services import run_service
 
 
 def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_service(spark, tables_dir, "stream-first-seen").first_seen.current()
+    return run_service(spark, tables_dir, "stream-first-seen", ["first_seen"]).first_seen.current()
 
 
 def stream_completed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_service(spark, tables_dir, "stream-completed").completed.current()
+    return run_service(spark, tables_dir, "stream-completed", ["completed"]).completed.current()
 
 
 def stream_learning_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_service(spark, tables_dir, "stream-queue").queue.current()
+    return run_service(spark, tables_dir, "stream-queue", ["queue"]).queue.current()
 
 
 def stream_prediction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_service(spark, tables_dir, "stream-errors").errors.current()
+    return run_service(spark, tables_dir, "stream-errors", ["errors"]).errors.current()
 
 
 def stream_hourly_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_service(spark, tables_dir, "stream-hourly-speed").hourly_speed()
+    return run_service(spark, tables_dir, "stream-hourly-speed", ["hourly_speed"]).hourly_speed()
 
 
 def stream_model_perf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_service(spark, tables_dir, "stream-model-perf").model_perf()
+    return run_service(spark, tables_dir, "stream-model-perf", ["model_perf"]).model_perf()
 
 
 def stream_model_perf_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_service(spark, tables_dir, "stream-model-perf-trend").model_perf_trend()
+    return run_service(spark, tables_dir, "stream-model-perf-trend", ["model_perf_trend"]).model_perf_trend()
 
 
 def stream_ops_perf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_service(spark, tables_dir, "stream-ops-perf").ops_perf()
+    return run_service(spark, tables_dir, "stream-ops-perf", ["ops_perf"]).ops_perf()
 
 
 def monitor_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monitoring table after the last refresh: metric, model, value."""
-    return run_service(spark, tables_dir, "monitor").latest_metrics().select("metric", "model", "value")
+    return run_service(spark, tables_dir, "monitor", ["metrics"]).latest_metrics().select("metric", "model", "value")
 
 
 def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,4 +83,4 @@ def serve_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_trip_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trips table upserted by trip as records arrive: one row per trip."""
-    return run_service(spark, tables_dir, "stream-trip-state").trip_state.current()
+    return run_service(spark, tables_dir, "stream-trip-state", ["trip_state"]).trip_state.current()

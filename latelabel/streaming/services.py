@@ -84,10 +84,34 @@ class TopicPaths:
         )
 
 
-class TripService:
-    """The maintained tables of one service run, under ``work_dir``."""
+RESULTS = (
+    "first_seen",
+    "trip_state",
+    "completed",
+    "queue",
+    "errors",
+    "hourly_speed",
+    "model_perf",
+    "model_perf_trend",
+    "ops_perf",
+    "metrics",
+)
+
 
-    def __init__(self, spark: SparkSession, work_dir: str):
+class TripService:
+    """The maintained tables of one service run, under ``work_dir``.
+
+    ``results`` names the tables to keep current (all of ``RESULTS`` by
+    default); the typed logs and the quarantine are always kept.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str, results=RESULTS):
+        unknown = set(results) - set(RESULTS)
+        if unknown:
+            raise ValueError(f"unknown results: {sorted(unknown)}")
+        self.results = set(results)
+        if "metrics" in self.results:
+            self.results |= {"model_perf", "ops_perf"}
         self.spark = prepare(spark)
         w = work_dir.rstrip("/")
         self.work_dir = w
@@ -183,50 +207,62 @@ class TripService:
             return log.read(upto=batch_id).drop("batch_id").join(touched, "trip_id", "left_semi")
 
         pu, do, pr = scoped(self.pick_ups), scoped(self.drop_offs), scoped(self.predictions)
+        want = self.results
         completed = labels.completed_trips(do, pu)
         errors = labels.prediction_errors(pr, completed)
-        first = events.first_seen(pu)
-        self.first_seen.upsert(first, touched, batch_id)
-        self.trip_state.upsert(events.trip_state(first, do, pr), touched, batch_id)
-        self.completed.upsert(completed, touched, batch_id)
-        self.queue.upsert(labels.learning_queue(pr, completed), touched, batch_id)
-        self.errors.upsert(errors, touched, batch_id)
-        speed = features.trip_speed(completed)
-        self.hourly_parts.upsert(
-            completed.groupBy("trip_id", "pick_up_hour").agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.count(speed).alias("n_ok"),
-                F.sum(speed).alias("speed_sum"),
-            ),
-            touched,
-            batch_id,
-        )
-        self.perf_parts.upsert(
-            errors.groupBy("trip_id", "model").agg(
-                F.sum("abs_error").alias("err_sum"), F.count("abs_error").alias("err_n")
-            ),
-            touched,
-            batch_id,
-        )
-        self.trend_parts.upsert(
-            errors.where(F.col("abs_error").isNotNull())
-            .groupBy("trip_id", "model", hour_start(F.col("drop_off_at")).alias("step_start"))
-            .agg(F.sum("abs_error").alias("err_sum"), F.count(F.lit(1)).alias("err_n")),
-            touched,
-            batch_id,
-        )
-        status = metrics.trip_status(pu, do, pr)
-        self.ops_parts.upsert(
-            status.groupBy("trip_id").agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count("drop_off_at").alias("completed"),
-                F.sum("prediction_lag").alias("lag_sum"),
-                F.count("prediction_lag").alias("lag_n"),
-            ),
-            touched,
-            batch_id,
-        )
-        self._publish_metrics(batch_id)
+        if want & {"first_seen", "trip_state"}:
+            first = events.first_seen(pu)
+            if "first_seen" in want:
+                self.first_seen.upsert(first, touched, batch_id)
+            if "trip_state" in want:
+                self.trip_state.upsert(events.trip_state(first, do, pr), touched, batch_id)
+        if "completed" in want:
+            self.completed.upsert(completed, touched, batch_id)
+        if "queue" in want:
+            self.queue.upsert(labels.learning_queue(pr, completed), touched, batch_id)
+        if "errors" in want:
+            self.errors.upsert(errors, touched, batch_id)
+        if "hourly_speed" in want:
+            speed = features.trip_speed(completed)
+            self.hourly_parts.upsert(
+                completed.groupBy("trip_id", "pick_up_hour").agg(
+                    F.count(F.lit(1)).alias("n_rows"),
+                    F.count(speed).alias("n_ok"),
+                    F.sum(speed).alias("speed_sum"),
+                ),
+                touched,
+                batch_id,
+            )
+        if "model_perf" in want:
+            self.perf_parts.upsert(
+                errors.groupBy("trip_id", "model").agg(
+                    F.sum("abs_error").alias("err_sum"), F.count("abs_error").alias("err_n")
+                ),
+                touched,
+                batch_id,
+            )
+        if "model_perf_trend" in want:
+            self.trend_parts.upsert(
+                errors.where(F.col("abs_error").isNotNull())
+                .groupBy("trip_id", "model", hour_start(F.col("drop_off_at")).alias("step_start"))
+                .agg(F.sum("abs_error").alias("err_sum"), F.count(F.lit(1)).alias("err_n")),
+                touched,
+                batch_id,
+            )
+        if "ops_perf" in want:
+            status = metrics.trip_status(pu, do, pr)
+            self.ops_parts.upsert(
+                status.groupBy("trip_id").agg(
+                    F.count(F.lit(1)).alias("rows"),
+                    F.count("drop_off_at").alias("completed"),
+                    F.sum("prediction_lag").alias("lag_sum"),
+                    F.count("prediction_lag").alias("lag_n"),
+                ),
+                touched,
+                batch_id,
+            )
+        if "metrics" in want:
+            self._publish_metrics(batch_id)
         touched.unpersist()
 
     def _publish_metrics(self, batch_id: int) -> None:
@@ -307,9 +343,9 @@ class TripService:
         return log.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def run_service(spark: SparkSession, tables_dir: str, name: str) -> TripService:
+def run_service(spark: SparkSession, tables_dir: str, name: str, results=RESULTS) -> TripService:
     """Run the services over the topic captures of ``tables_dir`` in a fresh folder."""
-    service = TripService(spark, scratch_path(spark, name))
+    service = TripService(spark, scratch_path(spark, name), results)
     return service.run(TopicPaths.in_folder(tables_dir))
 
 
