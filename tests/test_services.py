@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from latelabel.operators import events, labels
+from latelabel.operators import events, features, labels
 from latelabel.sources import topics
 from latelabel.streaming.learning import LearningService
 from latelabel.streaming.serving import FeatureService, LoopService
@@ -67,6 +67,11 @@ def test_stream_features_follow_arrival(spark, split_captures):
         expected = float((m.l1 / m.dur).mean()) if len(m) else 0.0
         assert got[r.trip_id] == pytest.approx(expected)
     assert got["D"] == pytest.approx(0.00175 / 3)
+    # Records here arrive in event-time order, so the stream equals the batch features.
+    batch = features.features_point_in_time(events.first_seen(topics.decode_pick_ups(frames["pick_ups"])),
+                                            topics.decode_drop_offs(frames["drop_offs"]))
+    for r in batch.collect():
+        assert got[r["trip_id"]] == pytest.approx(r["avg_speed_by_hour"])
 
 
 def test_learning_service_laws(spark, split_captures, specs):
