@@ -19,6 +19,16 @@ REPORTS_WITH_SQL = (
     "topic_quality_report",
     "scaler_state",
     "label_wait",
+    "first_seen_pick_ups",
+    "pending_pick_ups",
+    "orphan_drop_offs",
+    "open_trips",
+    "completed_trips",
+    "trip_status",
+    "prediction_times",
+    "duplicate_predictions",
+    "model_lag",
+    "model_perf_by_day",
 )
 
 

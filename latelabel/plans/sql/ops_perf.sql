@@ -1,5 +1,5 @@
 -- Mean prediction lag, trips completed and trips in progress over every pick-up row.
-SELECT avg(epoch(pt.last_at) - epoch(pu.received_at)) AS prediction_lag,
+SELECT avg((epoch_us(pt.last_at) - epoch_us(pu.received_at)) / 1000000.0) AS prediction_lag,
        count(d.drop_off_at)::BIGINT AS trips_completed,
        (count(*) - count(d.drop_off_at))::BIGINT AS trips_in_progress
 FROM pick_ups pu

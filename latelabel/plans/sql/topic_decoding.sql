@@ -27,7 +27,7 @@ pr_rec AS (
               FROM prediction_events))
 ),
 pick_ups AS (
-    SELECT "timestamp" AS received_at, key_text AS trip_id,
+    SELECT timezone('UTC', "timestamp") AS received_at, key_text AS trip_id,
            CASE WHEN regexp_full_match(json_extract_string(vj, '$.pickup_datetime'),
                                        '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?')
                 THEN try_cast(json_extract_string(vj, '$.pickup_datetime') AS TIMESTAMP) END AS pick_up_at,
@@ -42,7 +42,7 @@ pick_ups AS (
       AND ok
 ),
 drop_offs AS (
-    SELECT "timestamp" AS received_at, key_text AS trip_id,
+    SELECT timezone('UTC', "timestamp") AS received_at, key_text AS trip_id,
            CASE WHEN regexp_full_match(json_extract_string(vj, '$.drop_off_datetime'),
                                        '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?')
                 THEN try_cast(json_extract_string(vj, '$.drop_off_datetime') AS TIMESTAMP) END AS drop_off_at,
@@ -52,7 +52,7 @@ drop_offs AS (
       AND ok
 ),
 predictions AS (
-    SELECT "timestamp" AS received_at,
+    SELECT timezone('UTC', "timestamp") AS received_at,
            split_part(key_text, '#', 1) AS trip_id, split_part(key_text, '#', 2) AS model,
            coalesce(try(json_type(json_extract(vj, '$.features')) = 'OBJECT'), false) AS has_features,
            try_cast(json_extract_string(vj, '$.features.passenger_count') AS INTEGER) AS f_passenger_count,
@@ -73,7 +73,7 @@ completed AS (
            hour(p.pick_up_at) AS pick_up_hour,
            abs(p.pick_up_longitude - p.drop_off_longitude)
              + abs(p.pick_up_latitude - p.drop_off_latitude) AS l1_distance,
-           epoch(d.drop_off_at) - epoch(p.pick_up_at) AS duration
+           (epoch_us(d.drop_off_at) - epoch_us(p.pick_up_at)) / 1000000.0 AS duration
     FROM drop_offs d LEFT JOIN pick_ups p USING (trip_id)
 ),
 first_pick_ups AS (
@@ -96,9 +96,9 @@ samples AS (
            pr.f_passenger_count, pr.f_is_weekend, pr.f_l1_distance, pr.f_avg_speed_by_hour,
            pr.f_hour_cos, pr.f_hour_sin,
            pr.received_at AS predicted_at, d.received_at AS drop_off_received_at,
-           epoch(d.drop_off_at) - epoch(p.pick_up_at) AS duration
+           (epoch_us(d.drop_off_at) - epoch_us(p.pick_up_at)) / 1000000.0 AS duration
     FROM first_predictions pr
     JOIN first_pick_ups p USING (trip_id)
     JOIN first_drop_offs d USING (trip_id)
-    WHERE epoch(d.drop_off_at) - epoch(p.pick_up_at) IS NOT NULL
+    WHERE (epoch_us(d.drop_off_at) - epoch_us(p.pick_up_at)) / 1000000.0 IS NOT NULL
 )
