@@ -29,6 +29,21 @@ REPORTS_WITH_SQL = (
     "duplicate_predictions",
     "model_lag",
     "model_perf_by_day",
+    "ingest_pick_ups",
+    "ingest_drop_offs",
+    "distance_features",
+    "cyclic_features",
+    "trip_features",
+    "prediction_errors",
+    "features_snapshot",
+    "features_point_in_time",
+    "event_timeline",
+    "merge_trip_state",
+    "quarantine_bad_records",
+    "model_perf_trend",
+    "ops_perf_trend",
+    "scaler_states_by_step",
+    "split_trip_events",
 )
 
 
