@@ -44,8 +44,25 @@ REPORTS_WITH_SQL = (
     "ops_perf_trend",
     "scaler_states_by_step",
     "split_trip_events",
+    "ingest_predictions",
+    "learning_queue",
+    "training_samples",
 )
 
+# Streaming queries whose final result equals a batch report, and that report.
+STREAMS_AS_REPORTS = {
+    "stream_first_seen": "first_seen_pick_ups",
+    "stream_completed_trips": "completed_trips",
+    "stream_learning_queue": "learning_queue",
+    "stream_prediction_errors": "prediction_errors",
+    "stream_hourly_speed": "hourly_speed",
+    "stream_model_perf": "model_perf",
+    "stream_model_perf_trend": "model_perf_trend",
+    "stream_ops_perf": "ops_perf",
+    "stream_trip_state": "merge_trip_state",
+    "monitor_models": "monitor_models",
+}
+
 
 def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
@@ -59,4 +76,7 @@ def reference_sql(report: str) -> str:
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in REPORTS_WITH_SQL}
+    """Reference SQL by query name, streaming queries included."""
+    out = {name: reference_sql(name) for name in REPORTS_WITH_SQL}
+    out.update({stream: reference_sql(report) for stream, report in STREAMS_AS_REPORTS.items()})
+    return out

@@ -95,7 +95,7 @@ samples AS (
     SELECT pr.trip_id, pr.model, pr.has_features,
            pr.f_passenger_count, pr.f_is_weekend, pr.f_l1_distance, pr.f_avg_speed_by_hour,
            pr.f_hour_cos, pr.f_hour_sin,
-           pr.received_at AS predicted_at, d.received_at AS drop_off_received_at,
+           pr.prediction, pr.received_at AS predicted_at, d.received_at AS drop_off_received_at,
            p.pick_up_at, d.drop_off_at,
            (epoch_us(d.drop_off_at) - epoch_us(p.pick_up_at)) / 1000000.0 AS duration
     FROM first_predictions pr
