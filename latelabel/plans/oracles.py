@@ -47,6 +47,7 @@ REPORTS_WITH_SQL = (
     "ingest_predictions",
     "learning_queue",
     "training_samples",
+    "knn_predictions",
 )
 
 # Streaming queries whose final result equals a batch report, and that report.

@@ -102,4 +102,12 @@ samples AS (
     JOIN first_pick_ups p USING (trip_id)
     JOIN first_drop_offs d USING (trip_id)
     WHERE (epoch_us(d.drop_off_at) - epoch_us(p.pick_up_at)) / 1000000.0 IS NOT NULL
+),
+ranked AS (
+    SELECT trip_id, f_passenger_count::DOUBLE AS x0, f_is_weekend::INTEGER::DOUBLE AS x1,
+           f_l1_distance AS x2, f_avg_speed_by_hour AS x3, f_hour_cos AS x4, f_hour_sin AS x5,
+           duration AS y, pick_up_at, drop_off_at,
+           row_number() OVER (ORDER BY drop_off_at, trip_id) AS r
+    FROM samples
+    WHERE model = 'nearest-neighbors'
 )
