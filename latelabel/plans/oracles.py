@@ -48,6 +48,8 @@ REPORTS_WITH_SQL = (
     "learning_queue",
     "training_samples",
     "knn_predictions",
+    "logged_vs_point_in_time",
+    "scaled_regressor",
 )
 
 # Streaming queries whose final result equals a batch report, and that report.
@@ -62,6 +64,7 @@ STREAMS_AS_REPORTS = {
     "stream_ops_perf": "ops_perf",
     "stream_trip_state": "merge_trip_state",
     "monitor_models": "monitor_models",
+    "stream_features": "stream_features",
 }
 
 
