@@ -17,10 +17,29 @@ TRIPS_SCHEMA = (
 )
 MODEL_SPECS_SCHEMA = "model string, family string, params string, registered_at timestamp"
 
+# Folder names of decoded tables written by the ingest job.
+TYPED_TABLES = {
+    "pick_ups": "pick_ups",
+    "drop_offs": "drop_offs",
+    "predictions": "predictions",
+    "quarantine": "quarantine",
+}
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
 
 @dataclass
 class Tables:
-    """Lazily decoded inputs of one folder; each DataFrame is built once."""
+    """Lazily decoded inputs of one folder; each DataFrame is built once.
+
+    When the folder holds typed tables written by the ingest job, they are read
+    instead of decoding the captures again.
+    """
 
     spark: SparkSession
     tables_dir: str
@@ -32,17 +51,26 @@ class Tables:
     def raw(self, topic: str) -> DataFrame:
         return topics.load_topic(self.spark, self.tables_dir, topic)
 
+    def _typed(self, name: str, columns: list[str]) -> DataFrame | None:
+        path = f"{self.tables_dir}/{TYPED_TABLES[name]}"
+        if not _exists(self.spark, path):
+            return None
+        return self.spark.read.parquet(path).select(*columns)
+
     @cached_property
     def pick_ups(self) -> DataFrame:
-        return topics.decode_pick_ups(self.raw(topics.PICK_UPS))
+        typed = self._typed("pick_ups", topics.PICK_UP_COLUMNS)
+        return typed if typed is not None else topics.decode_pick_ups(self.raw(topics.PICK_UPS))
 
     @cached_property
     def drop_offs(self) -> DataFrame:
-        return topics.decode_drop_offs(self.raw(topics.DROP_OFFS))
+        typed = self._typed("drop_offs", topics.DROP_OFF_COLUMNS)
+        return typed if typed is not None else topics.decode_drop_offs(self.raw(topics.DROP_OFFS))
 
     @cached_property
     def predictions(self) -> DataFrame:
-        return topics.decode_predictions(self.raw(topics.PREDICTIONS))
+        typed = self._typed("predictions", topics.PREDICTION_COLUMNS)
+        return typed if typed is not None else topics.decode_predictions(self.raw(topics.PREDICTIONS))
 
     @cached_property
     def trips(self) -> DataFrame:

@@ -57,3 +57,21 @@ def test_timeline_is_numbered_consecutively(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     seqs = [r["seq"] for r in reports.event_timeline(spark, folder).select("seq").collect()]
     assert sorted(seqs) == list(range(1, len(seqs) + 1))
+
+
+def test_reports_read_typed_tables(spark, data_dir, tmp_path):
+    import shutil
+
+    from latelabel.plans.ingest import write_typed_tables
+
+    source = os.path.join(data_dir, "sf0.001")
+    folder = tmp_path / "typed"
+    folder.mkdir()
+    for name in ("trips", "model_specs"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), folder / f"{name}.parquet")
+    write_typed_tables(spark, source, str(folder))
+    from_captures = sorted(tuple(r) for r in reports.model_perf(spark, source).collect())
+    from_typed = sorted(tuple(r) for r in reports.model_perf(spark, str(folder)).collect())
+    assert [m for m, _ in from_typed] == [m for m, _ in from_captures]
+    assert [v for _, v in from_typed] == pytest.approx([v for _, v in from_captures], rel=1e-12)
+    assert reports.ingest_pick_ups(spark, str(folder)).count() == reports.ingest_pick_ups(spark, source).count()
