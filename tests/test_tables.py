@@ -75,3 +75,39 @@ def test_reports_read_typed_tables(spark, data_dir, tmp_path):
     assert [m for m, _ in from_typed] == [m for m, _ in from_captures]
     assert [v for _, v in from_typed] == pytest.approx([v for _, v in from_captures], rel=1e-12)
     assert reports.ingest_pick_ups(spark, str(folder)).count() == reports.ingest_pick_ups(spark, source).count()
+
+
+def test_encoded_trip_events_decode_back(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from latelabel.sources import topics
+    from latelabel.sources.tables import Tables
+    from latelabel.sources.trips import encode_trip_events, split_trip_events
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    events = split_trip_events(t.trips).where(F.col("event_at").isNotNull())
+    raw = encode_trip_events(events).select(
+        "topic", "key", "value", F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), "timestamp",
+    )
+    pu = topics.decode_pick_ups(raw.where(F.col("topic") == "pick-ups").drop("topic"))
+    do = topics.decode_drop_offs(raw.where(F.col("topic") == "drop-offs").drop("topic"))
+    cols = ["trip_id", "pick_up_at", "passenger_count", "pick_up_longitude", "pick_up_latitude",
+            "drop_off_longitude", "drop_off_latitude"]
+    back = pu.select(*cols)
+    sent = events.where(F.col("kind") == "pick_up").withColumnRenamed("event_at", "pick_up_at").select(*cols)
+    assert back.exceptAll(sent).count() == 0 and sent.exceptAll(back).count() == 0
+    ends = events.where(F.col("kind") == "drop_off").select("trip_id", F.col("event_at").alias("drop_off_at"))
+    assert do.select("trip_id", "drop_off_at").exceptAll(ends).count() == 0
+    assert ends.exceptAll(do.select("trip_id", "drop_off_at")).count() == 0
+
+
+def test_score_models_laws(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    scores = reports.score_models(spark, os.path.join(data_dir, "sf0.001"))
+    rows = scores.collect()
+    assert rows and all(r["prediction"] >= 0 and r["prediction"] == r["prediction"] for r in rows)
+    assert all(r["prediction"] == 0.0 for r in rows if r["version"] == 0)
+    per_trip = scores.groupBy("trip_id").agg(F.count("*").alias("n")).select(F.max("n"), F.min("n")).first()
+    assert per_trip[0] == per_trip[1] == 3
