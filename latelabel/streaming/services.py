@@ -115,9 +115,10 @@ class TripService:
         self.spark = prepare(spark)
         w = work_dir.rstrip("/")
         self.work_dir = w
-        self.pick_ups = BatchLog(spark, f"{w}/pick_ups", PICK_UP_SCHEMA)
-        self.drop_offs = BatchLog(spark, f"{w}/drop_offs", DROP_OFF_SCHEMA)
-        self.predictions = BatchLog(spark, f"{w}/predictions", PREDICTION_SCHEMA)
+        # Typed logs are laid out by trip bucket: a batch reads only its trips' buckets.
+        self.pick_ups = BatchLog(spark, f"{w}/pick_ups", PICK_UP_SCHEMA, bucketed=True)
+        self.drop_offs = BatchLog(spark, f"{w}/drop_offs", DROP_OFF_SCHEMA, bucketed=True)
+        self.predictions = BatchLog(spark, f"{w}/predictions", PREDICTION_SCHEMA, bucketed=True)
         self.quarantine = BatchLog(spark, f"{w}/quarantine", QUARANTINE_SCHEMA)
         key = ["trip_id"]
         self.first_seen = KeyedLog(spark, f"{w}/first_seen", PICK_UP_SCHEMA, key)
@@ -204,7 +205,7 @@ class TripService:
         touched = self._touched(batch_id).persist()
 
         def scoped(log: BatchLog) -> DataFrame:
-            return log.read(upto=batch_id).drop("batch_id").join(touched, "trip_id", "left_semi")
+            return log.read_trips(touched, batch_id)
 
         pu, do, pr = scoped(self.pick_ups), scoped(self.drop_offs), scoped(self.predictions)
         want = self.results

@@ -15,21 +15,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
+BUCKET_COL = "trip_bucket"
+TRIP_BUCKETS = 16
+
+
+def trip_bucket(trip_id):
+    """Hash bucket of a trip id; logs are laid out by it so reads can prune."""
+    return F.pmod(F.xxhash64(trip_id), F.lit(TRIP_BUCKETS)).cast("int")
 
 
 class BatchLog:
-    """Append-only rows, one folder per batch id."""
+    """Append-only rows, one folder per batch id.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With ``bucketed`` the rows of a batch are also laid out by the hash bucket
+    of their trip id, so that reading the trips of one micro-batch touches only
+    their buckets (``read_trips``).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucketed: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.bucketed = bucketed
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
+        target = f"{self.path}/{BATCH_COL}={int(batch_id)}"
+        if self.bucketed:
+            df.withColumn(BUCKET_COL, trip_bucket(F.col("trip_id"))).write.mode("overwrite").partitionBy(
+                BUCKET_COL
+            ).parquet(target)
+        else:
+            df.write.mode("overwrite").parquet(target)
 
     def read(self, before: int | None = None, upto: int | None = None) -> DataFrame:
-        schema = f"{self.schema}, {BATCH_COL} long"
+        extra = f", {BUCKET_COL} int" if self.bucketed else ""
+        schema = f"{self.schema}, {BATCH_COL} long{extra}"
         try:
             df = self.spark.read.schema(schema).parquet(self.path)
         except Exception:
@@ -38,7 +58,24 @@ class BatchLog:
             df = df.where(F.col(BATCH_COL) < before)
         if upto is not None:
             df = df.where(F.col(BATCH_COL) <= upto)
-        return df
+        return df.drop(BUCKET_COL) if self.bucketed else df
+
+    def read_trips(self, trips: DataFrame, upto: int) -> DataFrame:
+        """Rows of the given trips in batches up to ``upto``, without the batch id.
+
+        The buckets of the trips (at most ``TRIP_BUCKETS`` numbers) are turned
+        into a partition filter, so only their folders are read.
+        """
+        extra = f", {BUCKET_COL} int" if self.bucketed else ""
+        schema = f"{self.schema}, {BATCH_COL} long{extra}"
+        try:
+            df = self.spark.read.schema(schema).parquet(self.path).where(F.col(BATCH_COL) <= upto)
+        except Exception:
+            return self.spark.createDataFrame([], self.schema)
+        if self.bucketed:
+            wanted = [r[0] for r in trips.select(trip_bucket(F.col("trip_id"))).distinct().collect()]
+            df = df.where(F.col(BUCKET_COL).isin(wanted)).drop(BUCKET_COL)
+        return df.drop(BATCH_COL).join(trips, "trip_id", "left_semi")
 
 
 class KeyedLog(BatchLog):
