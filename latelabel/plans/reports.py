@@ -342,3 +342,11 @@ def encode_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     from latelabel.sources.trips import encode_trip_events as encode, split_trip_events as split
 
     return encode(split(Tables(spark, tables_dir).trips))
+
+
+def backtest_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute error per model and hourly step of the replayed trip history."""
+    from latelabel.plans.backtest import backtest as run, backtest_errors as errors
+
+    t = Tables(spark, tables_dir)
+    return errors(run(t.trips, t.model_specs))
