@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latelabel.llm import decontamination, mixing, near_duplicates, sharding, toxicity
+from latelabel.llm import (
+    decontamination,
+    html_text,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
+from latelabel.llm.store import written
 from latelabel.session import prepare
 
 
@@ -62,3 +74,37 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, similarity of 0.85."""
     return near_duplicates.find(_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base statistics of every document and whether the quality rules keep it."""
+    return quality_rules.judge(_table(spark, tables_dir, "documents")).drop("failed_rule")
+
+
+def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token totals of all documents for every context limit: one row per length that occurs."""
+    counted = token_counts.lengths(_table(spark, tables_dir, "documents"), token_counts.tokenizer_file())
+    return token_counts.histogram(counted)
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(_table(spark, tables_dir, "pages"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out."""
+    features = written(quality_classifier.described(_table(spark, tables_dir, "documents")), "text-statistics")
+    model = quality_classifier.train(features, _table(spark, tables_dir, "labels"), _fold(5) != 0)
+    return quality_classifier.score(features, model).select(
+        "doc_id",
+        F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that earlier documents have."""
+    left = substring_dedup.without_repeats(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

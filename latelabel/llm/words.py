@@ -133,7 +133,7 @@ def within_text(words: Words, width: int) -> np.ndarray:
     return left >= width
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each hold about ``most_bytes`` at most.
 
     A longer text is a piece of its own; no text is cut.
@@ -148,3 +148,9 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 <
             b = max(a + 1, int(np.searchsorted(total, before + most_bytes, "right")))
             yield batch.slice(a, b - a)
             a = b
+
+
+def run_codes(code: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the words ``begin`` to ``end`` for runs of any length."""
+    sums = np.concatenate([[_U64(0)], np.cumsum(code * _powers(_BASE, len(code)))])
+    return mix((sums[end] - sums[begin]) * _powers(_INVERSE, len(code) + 1)[begin] + (end - begin).astype(_U64))
