@@ -56,10 +56,10 @@ def _assigned(docs: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
         _placed(sized, crowds), [], _ORDER[:3], [*_ORDER[3:], "size"],
         {"bytes_before": F.col("size"), "rows_before": F.lit(1)},
     )
-    # A row, or a text with all its copies, goes where its middle byte lies.
-    copies = Window.partitionBy(*_ORDER[:4])
+    # A text with all its copies goes where its middle byte lies; so does a row of a crowd, with its repeats.
     own = F.col("bytes_before") + F.col("size") / 2
-    middle = F.when(F.col("crowd") >= 0, own).otherwise((F.min(own).over(copies) + F.max(own).over(copies)) / 2)
+    middle_of = lambda keys: (F.min(own).over(Window.partitionBy(*keys)) + F.max(own).over(Window.partitionBy(*keys))) / 2
+    middle = F.when(F.col("crowd") >= 0, middle_of(_ORDER)).otherwise(middle_of(_ORDER[:4]))
     shard = F.least(F.lit(shards - 1), F.floor(middle * shards / total)).cast("int")
     return written(before.withColumn("shard", shard), "sharding-shards"), crowds
 
@@ -68,7 +68,7 @@ def plan(docs: DataFrame, shards: int) -> DataFrame:
     """doc_id, size, text_crc32, shard (from 0) and slot (gapless from 0 in each shard).
 
     ``size`` is the UTF-8 length of the text, 0 if null, plus 16.  Repeated rows
-    get slots of their own.  Very small tables may leave shards empty.
+    share a shard and get slots of their own.  Very small tables may leave shards empty.
     """
     placed, _ = _assigned(docs, shards)
     firsts = placed.groupBy("shard").agg(F.min("rows_before").alias("_first"))
