@@ -29,6 +29,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names; other faults raise."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for the cluster.
 

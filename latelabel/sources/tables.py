@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latelabel.session import prepare
+from latelabel.session import path_exists, prepare
 from latelabel.sources import topics
 
 TRIPS_SCHEMA = (
@@ -26,13 +26,6 @@ TYPED_TABLES = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 @dataclass
 class Tables:
     """Lazily decoded inputs of one folder; each DataFrame is built once.
@@ -53,7 +46,7 @@ class Tables:
 
     def _typed(self, name: str, columns: list[str]) -> DataFrame | None:
         path = f"{self.tables_dir}/{TYPED_TABLES[name]}"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         return self.spark.read.parquet(path).select(*columns)
 

@@ -104,13 +104,20 @@ def read_topic(
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder, name = path.rstrip("/").rsplit("/", 1)
-    if name.endswith(".parquet") and "*" not in name:
+    if "*" not in path and _is_file(spark, path):
         # A single capture file: stream its folder, restricted to that file name.
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file rather than a folder of part files; raises if it is missing."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isFile())
+
+
 def read_kafka_topic(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latelabel.session import path_exists
+
 BATCH_COL = "batch_id"
 BUCKET_COL = "trip_bucket"
 TRIP_BUCKETS = 16
@@ -50,10 +52,9 @@ class BatchLog:
     def read(self, before: int | None = None, upto: int | None = None) -> DataFrame:
         extra = f", {BUCKET_COL} int" if self.bucketed else ""
         schema = f"{self.schema}, {BATCH_COL} long{extra}"
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path)
-        except Exception:
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(self.path)
         if before is not None:
             df = df.where(F.col(BATCH_COL) < before)
         if upto is not None:
@@ -68,10 +69,9 @@ class BatchLog:
         """
         extra = f", {BUCKET_COL} int" if self.bucketed else ""
         schema = f"{self.schema}, {BATCH_COL} long{extra}"
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path).where(F.col(BATCH_COL) <= upto)
-        except Exception:
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(schema).parquet(self.path).where(F.col(BATCH_COL) <= upto)
         if self.bucketed:
             wanted = [r[0] for r in trips.select(trip_bucket(F.col("trip_id"))).distinct().collect()]
             df = df.where(F.col(BUCKET_COL).isin(wanted)).drop(BUCKET_COL)
