@@ -27,7 +27,13 @@ def utf8_text(binary: Column) -> Column:
 def is_json_object_text(text: Column, parsed: Column) -> Column:
     """True when ``text`` parsed (``parsed`` not NULL) as one JSON object."""
     stripped = F.trim(text, F.lit(JSON_WHITESPACE))
-    return parsed.isNotNull() & stripped.startswith("{") & stripped.endswith("}")
+    shaped = parsed.isNotNull() & stripped.startswith("{") & stripped.endswith("}")
+    # The parser ignores what follows the first object.  Text after it can't fit
+    # both into an array and into an object, so both must still parse.
+    in_array = F.try_parse_json(F.concat(F.lit("["), stripped, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), stripped, F.lit("}")))
+    has_more = F.instr(stripped, "}") < F.length(stripped)
+    return shaped & F.when(has_more, in_array.isNotNull() & in_object.isNotNull()).otherwise(True)
 
 
 def json_string(variant: Column, path: str) -> Column:
@@ -36,6 +42,7 @@ def json_string(variant: Column, path: str) -> Column:
 
 # An integer written out: optional sign and digits, surrounding blanks allowed.
 INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
+NUMBER_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 
 def json_int(variant: Column, path: str) -> Column:
@@ -49,12 +56,18 @@ def json_int(variant: Column, path: str) -> Column:
 
 
 def json_double(variant: Column, path: str) -> Column:
-    """A double from a JSON number or a numeric string; else NULL."""
-    return F.try_variant_get(variant, path, "double")
+    """A double from a JSON number or a string holding one; else NULL.
+
+    Booleans and text such as ``1.5d`` give NULL rather than being coerced.
+    """
+    text = F.try_variant_get(variant, path, "string")
+    return F.when(text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double"))
 
 
 def json_boolean(variant: Column, path: str) -> Column:
-    return F.try_variant_get(variant, path, "boolean")
+    """A boolean from JSON ``true`` or ``false`` or a string holding one; else NULL."""
+    text = F.try_variant_get(variant, path, "string")
+    return F.when(text.isin("true", "false"), text == "true")
 
 
 def iso_datetime(text: Column) -> Column:
