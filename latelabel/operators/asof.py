@@ -5,9 +5,9 @@ A window partitioned by the key alone would put all rows of a key (for example
 one of 24 hours of the day) in one task, and a range join would compare every
 query with every history row.  Time is therefore cut into fixed buckets:
 
-* history is pre-aggregated per (key, bucket), laid over the dense range of
-  buckets and accumulated; that table grows with the time span, not with the
-  number of rows, and gives the aggregate of everything before each bucket;
+* history is pre-aggregated per (key, bucket) and accumulated over the buckets
+  that hold rows; one far-off date adds one bucket, and the table has at most a
+  row per bucket of the time covered, however many rows there are;
 * inside one (key, bucket) the query rows and the history rows are merged in a
   window ordered by (time, kind), queries first on equal times, which gives the
   strictly-earlier part of the query's own bucket.
@@ -67,7 +67,8 @@ def prior_aggregates(
     )
 
     # Strictly-earlier history inside the query's own bucket.
-    merged = q.unionByName(h, allowMissingColumns=True)
+    placed = F.col("_k").isNotNull() & F.col("_b").isNotNull()
+    merged = q.where(placed).unionByName(h, allowMissingColumns=True)
     in_bucket = (
         Window.partitionBy("_k", "_b")
         .orderBy("_t", "_kind")
@@ -79,21 +80,14 @@ def prior_aggregates(
     q_rows = merged.select("*", *running).where(F.col("_kind") == 0)
     q_rows = q_rows.drop(*[f"_v_{name}" for name in names])
 
-    # Aggregates of all earlier buckets, over the dense bucket range of each key.
+    # Aggregates of all earlier buckets, for each bucket that holds rows.
     per_bucket = h.groupBy("_k", "_b").agg(
         F.count(F.lit(1)).alias("_bc"),
         *[_AGG[kind](f"_v_{name}").alias(f"_bv_{name}") for name, (kind, _) in aggregates.items()],
     )
-    span = (
-        q.select("_k", "_b")
-        .where(F.col("_k").isNotNull() & F.col("_b").isNotNull())
-        .unionByName(h.select("_k", "_b"))
-        .groupBy("_k")
-        .agg(F.min("_b").alias("_lo"), F.max("_b").alias("_hi"))
-    )
-    dense = span.select("_k", F.explode(F.sequence("_lo", "_hi")).alias("_b"))
+    present = q.select("_k", "_b").where(placed).unionByName(h.select("_k", "_b")).distinct()
     before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = dense.join(per_bucket, ["_k", "_b"], "left").select(
+    prefix = present.join(per_bucket, ["_k", "_b"], "left").select(
         "_k",
         "_b",
         F.sum("_bc").over(before).alias("_pre_cnt"),
@@ -102,7 +96,8 @@ def prior_aggregates(
             for name, (kind, _) in aggregates.items()
         ],
     )
-    out = q_rows.join(prefix, ["_k", "_b"], "left")
+    # Queries without a key or time see no history and take no part in a window.
+    out = q_rows.join(prefix, ["_k", "_b"], "left").unionByName(q.where(~placed), allowMissingColumns=True)
     has_time = F.col("_k").isNotNull() & F.col("_t").isNotNull()
     cols = [
         F.when(has_time, F.coalesce("_pre_cnt", F.lit(0)) + F.col("_in_cnt"))
