@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,16 @@ def step_start(ts: Column, step_seconds: int) -> Column:
         return hour_start(ts)
     micros = F.lit(step_seconds * 1_000_000)
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / micros) * micros)
+
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def utc_from_micros(micros: int) -> dt.datetime:
+    """A zoneless datetime in UTC; collected timestamps would be in the driver's zone."""
+    return _EPOCH + dt.timedelta(microseconds=micros)
+
+
+def micros_from_utc(when: dt.datetime) -> int:
+    """Microseconds since the epoch of a zoneless datetime in UTC."""
+    return (when - _EPOCH) // dt.timedelta(microseconds=1)
