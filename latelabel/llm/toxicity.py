@@ -134,7 +134,7 @@ def _fit(label: np.ndarray, bag: np.ndarray, bags: np.ndarray, row: np.ndarray,
         harm = leak + np.bincount(bag, np.logaddexp(0, logit), len(label))
         # d(-log likelihood) / d(harm): 1 for clean documents, -1 / (e^harm - 1) for toxic ones.
         slope = np.where(label > 0, -1 / np.expm1(np.clip(harm, 1e-9, 500)), 1.0) / len(label)
-        by_sentence = slope[bag] / (1 + np.exp(-logit))
+        by_sentence = slope[bag] * np.exp(-np.logaddexp(0, -logit))
         gradient = np.concatenate([
             np.bincount(column, by_sentence[row], n_words) + ridge * theta[:-2] / len(label),
             [by_sentence.sum(), slope.sum() * leak],
@@ -223,7 +223,7 @@ def offending_sentences(docs: DataFrame, model: SentenceModel, threshold: float
         for batch in pieces(batches, "text"):
             words = _read(batch)
             found = _evidence(words, model)
-            chance = 1 / (1 + np.exp(-found.logit))
+            chance = np.exp(-np.logaddexp(0, -found.logit))
             at = np.flatnonzero(chance >= threshold)
             text = [words.data[found.begin[i] : found.end[i]].tobytes().decode("utf-8", "replace") for i in at]
             yield pa.RecordBatch.from_arrays(
