@@ -50,6 +50,7 @@ REPORTS_WITH_SQL = (
     "knn_predictions",
     "logged_vs_point_in_time",
     "scaled_regressor",
+    "serve_best_model",
 )
 
 # Streaming queries whose final result equals a batch report, and that report.

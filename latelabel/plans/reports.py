@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latelabel.operators import events, features, labels, metrics, quality
+from latelabel.operators import best_model, events, features, labels, metrics, quality
 from latelabel.sources import topics
 from latelabel.sources.tables import Tables
 
@@ -200,6 +200,13 @@ def model_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.model_lag(t.predictions, events.first_seen(t.pick_ups))
 
 
+def serve_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip's prediction by the model that had done best when the trip arrived."""
+    t = Tables(spark, tables_dir)
+    samples = training_samples_of(t, with_drop_off_received_at=True)
+    return best_model.best_model(events.first_seen(t.pick_ups), t.predictions, samples)
+
+
 def ops_perf_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return metrics.ops_perf_trend(t.pick_ups, t.drop_offs, t.predictions)
