@@ -30,8 +30,9 @@ TYPED_TABLES = {
 class Tables:
     """Lazily decoded inputs of one folder; each DataFrame is built once.
 
-    When the folder holds typed tables written by the ingest job, they are read
-    instead of decoding the captures again.
+    A folder without a topic's capture can hold the typed table that the ingest
+    job wrote from it.  Where both exist the capture is read, so that no report
+    rests on a typed table that has fallen behind.
     """
 
     spark: SparkSession
@@ -44,25 +45,26 @@ class Tables:
     def raw(self, topic: str) -> DataFrame:
         return topics.load_topic(self.spark, self.tables_dir, topic)
 
-    def _typed(self, name: str, columns: list[str]) -> DataFrame | None:
+    def _typed(self, name: str, topic: str, columns: list[str]) -> DataFrame | None:
         path = f"{self.tables_dir}/{TYPED_TABLES[name]}"
-        if not path_exists(self.spark, path):
+        captured = path_exists(self.spark, topics.topic_path(self.tables_dir, topic))
+        if captured or not path_exists(self.spark, path):
             return None
         return self.spark.read.parquet(path).select(*columns)
 
     @cached_property
     def pick_ups(self) -> DataFrame:
-        typed = self._typed("pick_ups", topics.PICK_UP_COLUMNS)
+        typed = self._typed("pick_ups", topics.PICK_UPS, topics.PICK_UP_COLUMNS)
         return typed if typed is not None else topics.decode_pick_ups(self.raw(topics.PICK_UPS))
 
     @cached_property
     def drop_offs(self) -> DataFrame:
-        typed = self._typed("drop_offs", topics.DROP_OFF_COLUMNS)
+        typed = self._typed("drop_offs", topics.DROP_OFFS, topics.DROP_OFF_COLUMNS)
         return typed if typed is not None else topics.decode_drop_offs(self.raw(topics.DROP_OFFS))
 
     @cached_property
     def predictions(self) -> DataFrame:
-        typed = self._typed("predictions", topics.PREDICTION_COLUMNS)
+        typed = self._typed("predictions", topics.PREDICTIONS, topics.PREDICTION_COLUMNS)
         return typed if typed is not None else topics.decode_predictions(self.raw(topics.PREDICTIONS))
 
     @cached_property

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -60,8 +61,6 @@ def test_timeline_is_numbered_consecutively(spark, data_dir):
 
 
 def test_reports_read_typed_tables(spark, data_dir, tmp_path):
-    import shutil
-
     from latelabel.plans.ingest import write_typed_tables
 
     source = os.path.join(data_dir, "sf0.001")
@@ -77,6 +76,14 @@ def test_reports_read_typed_tables(spark, data_dir, tmp_path):
     assert reports.ingest_pick_ups(spark, str(folder)).count() == reports.ingest_pick_ups(spark, source).count()
 
 
+def test_captures_are_read_where_a_typed_table_lies_beside_them(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.001")
+    shutil.copy(os.path.join(source, "pick_up_events.parquet"), tmp_path / "pick_up_events.parquet")
+    behind = reports.ingest_pick_ups(spark, source).limit(1)
+    behind.write.parquet(str(tmp_path / "pick_ups"))
+    assert reports.ingest_pick_ups(spark, str(tmp_path)).count() == reports.ingest_pick_ups(spark, source).count()
+
+
 def test_encoded_trip_events_decode_back(spark, data_dir):
     from pyspark.sql import functions as F
 
