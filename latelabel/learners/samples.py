@@ -16,9 +16,10 @@ from latelabel.functions.features import FEATURE_NAMES
 X_COLS = [f"x{i}" for i in range(len(FEATURE_NAMES))]
 
 
-def feature_vector(features: Column) -> list[Column]:
-    """The six features of a feature struct as double columns ``x0`` .. ``x5``."""
-    return [features[name].cast("double").alias(x) for name, x in zip(FEATURE_NAMES, X_COLS)]
+def feature_vector(features: Column | None = None) -> list[Column]:
+    """The six features of a feature struct, or of the row itself, as doubles ``x0`` .. ``x5``."""
+    found = [F.col(name) if features is None else features[name] for name in FEATURE_NAMES]
+    return [value.cast("double").alias(x) for value, x in zip(found, X_COLS)]
 
 
 def from_training_samples(samples: DataFrame, model: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelabel.functions.time import hour_start
+from latelabel.learners.samples import feature_vector
 from latelabel.operators.features import row_features, with_prior_hour_speed
 from latelabel.plans import models
 from latelabel.session import materialize
@@ -29,8 +30,8 @@ def _trip_rows(trips: DataFrame) -> DataFrame:
     return materialize(with_id)
 
 
-def backtest(trips: DataFrame, model_specs: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """The prediction log: trip_no, model, step_start, prediction, duration."""
+def trip_features(trips: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Each started trip row with its point-in-time features and its end, written once."""
     rows = _trip_rows(trips).select(
         "row_id",
         "trip_no",
@@ -58,44 +59,38 @@ def backtest(trips: DataFrame, model_specs: DataFrame, bucket_seconds: int = 60)
         "drop_off_at",
         F.try_divide(F.col("l1_distance"), F.col("duration").cast("double")).alias("speed"),
     )
-    featured = materialize(with_prior_hour_speed(feats, history, bucket_seconds=bucket_seconds))
-    x = [
-        F.col("passenger_count").cast("double").alias("x0"),
-        F.col("is_weekend").cast("double").alias("x1"),
-        F.col("l1_distance").alias("x2"),
-        F.col("avg_speed_by_hour").alias("x3"),
-        F.col("hour_cos").alias("x4"),
-        F.col("hour_sin").alias("x5"),
-    ]
-    samples = featured.where(F.col("drop_off_at").isNotNull()).select(
-        F.col("row_id").alias("sample_id"),
-        *x,
-        F.col("duration").cast("double").alias("label"),
-        F.col("pick_up_at").alias("start_at"),
-        F.col("drop_off_at").alias("end_at"),
-    )
-    queries = featured.select(
-        F.col("row_id").alias("query_id"), *x, hour_start(F.col("pick_up_at")).alias("cutoff")
+    return materialize(with_prior_hour_speed(feats, history, bucket_seconds=bucket_seconds))
+
+
+def replay(featured: DataFrame, specs: list[dict], families: dict | None = None) -> tuple[DataFrame, dict]:
+    """Predictions of every model of ``specs`` for the rows of ``trip_features``, and the fitted models.
+
+    Each spec has ``model``, ``family`` and ``params``; no model's predictions
+    depend on which others take part.
+    """
+    learned = materialize(
+        featured.where(F.col("drop_off_at").isNotNull()).select(
+            F.col("row_id").alias("sample_id"),
+            *feature_vector(),
+            F.col("duration").cast("double").alias("label"),
+            F.col("pick_up_at").alias("start_at"),
+            F.col("drop_off_at").alias("end_at"),
+        )
     )
-    learned = materialize(samples)
-    # Replays learn from raw history, outliers included: linear steps are
-    # capped by their curvature so that they cannot diverge.
     fitted = models.fit_all(
-        {
-            spec["model"]: (spec["family"], learned, {"guard": True, **spec["params"]})
-            for spec in models.registry(model_specs)
-        }
+        {spec["model"]: (spec["family"], learned, spec["params"]) for spec in specs},
+        families or models.REPLAY_FAMILIES,
     )
-    scored = models.score(fitted, queries)
-    return scored.join(
-        featured.select(
-            F.col("row_id").alias("query_id"),
-            "trip_no",
-            hour_start(F.col("pick_up_at")).alias("step_start"),
-            "duration",
-        ),
-        "query_id",
-    ).select(*LOG_COLUMNS)
+    step = hour_start(F.col("pick_up_at"))
+    queries = featured.select(F.col("row_id").alias("query_id"), *feature_vector(), step.alias("cutoff"))
+    rows = featured.select(F.col("row_id").alias("query_id"), "trip_no", "pick_up_at", step.alias("step_start"), "duration")
+    return models.score(fitted, queries).join(rows, "query_id").select(*LOG_COLUMNS, "pick_up_at"), fitted
+
+
+def backtest(trips: DataFrame, model_specs: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """The prediction log: trip_no, model, step_start, prediction, duration."""
+    log, _ = replay(trip_features(trips, bucket_seconds), models.registry(model_specs))
+    return log.select(*LOG_COLUMNS)
 
 
 def backtest_errors(log: DataFrame) -> DataFrame:

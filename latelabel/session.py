@@ -75,3 +75,9 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table at ``path`` and return the table read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
