@@ -3,7 +3,7 @@
 Each function takes a session and the folder holding the topic captures
 (``pick_up_events``, ``drop_off_events``, ``prediction_events``), the trip
 history (``trips``) and the model registry (``model_specs``), and returns a
-lazy DataFrame; nothing is collected.
+DataFrame.  Jobs that keep a table write it where their last argument says.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from latelabel.operators import best_model, events, features, labels, metrics, quality
+from latelabel.session import scratch_path, stored
 from latelabel.sources import topics
 from latelabel.sources.tables import Tables
 
@@ -261,11 +262,17 @@ def adaptive_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Model table ----------------------------------------------------------------
 
 
-def publish_initial_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Version 0 of every registered model: untrained, predicting 0."""
-    from latelabel.sources.models import initial_versions
+def publish_initial_models(spark: SparkSession, tables_dir: str, model_table: str | None = None) -> DataFrame:
+    """Version 0 of every registered model: untrained, predicting 0.
 
-    return initial_versions(Tables(spark, tables_dir).model_specs)
+    The versions are added to ``model_table`` (a new table by default); running
+    it again on the same table adds nothing.
+    """
+    from latelabel.sources.models import append_versions, initial_versions
+
+    versions = initial_versions(Tables(spark, tables_dir).model_specs)
+    append_versions(versions, model_table or scratch_path(spark, "models"))
+    return versions
 
 
 def _trained(t: Tables):
@@ -276,19 +283,30 @@ def _trained(t: Tables):
     return models.train_models(t.model_specs, samples)
 
 
-def train_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every version of every model, trained hour by hour on its own samples."""
+def train_models(spark: SparkSession, tables_dir: str, model_table: str | None = None) -> DataFrame:
+    """Every version of every model, trained hour by hour on its own samples.
+
+    Versions that ``model_table`` (a new table by default) does not hold yet are
+    appended to it; published ones stay as they are.  Returns the table.
+    """
+    from latelabel.sources.models import append_versions, read_model_table
+
+    model_table = model_table or scratch_path(spark, "models")
     versions, _ = _trained(Tables(spark, tables_dir))
-    return versions
+    append_versions(versions, model_table)
+    return read_model_table(spark, model_table)
+
 
+def latest_models(spark: SparkSession, tables_dir: str, as_of=None, model_table: str | None = None) -> DataFrame:
+    """The newest stored version of every model as of ``as_of`` (default: latest).
 
-def latest_models(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The newest stored version of every model as of ``as_of`` (default: latest)."""
-    from latelabel.sources.models import latest_models as latest
+    Reads ``model_table``, or trains a new one when none is given.
+    """
+    from latelabel.sources.models import latest_models as latest, read_model_table
 
     t = Tables(spark, tables_dir)
-    versions, _ = _trained(t)
-    return latest(versions, t.model_specs, as_of)
+    table = read_model_table(spark, model_table) if model_table else train_models(spark, tables_dir)
+    return latest(table, t.model_specs, as_of)
 
 
 def score_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,12 +333,61 @@ def score_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trip history replayed through the loop: the prediction log."""
-    from latelabel.plans.backtest import backtest as run
+def backtest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The trip history replayed through the loop: the prediction log.
+
+    Writes the log and its mean absolute errors per model and step as the new
+    tables ``log`` and ``errors`` in ``output`` (a new folder by default).
+    """
+    from latelabel.plans.backtest import backtest as run, backtest_errors as errors
+
+    t = Tables(spark, tables_dir)
+    output = output or scratch_path(spark, "backtest")
+    log = stored(run(t.trips, t.model_specs), f"{output}/log")
+    stored(errors(log), f"{output}/errors")
+    return log
+
+
+def backtest_errors(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Mean absolute error per model and hourly step of the replayed trip history.
+
+    Reads what ``backtest`` wrote to ``output``, or replays the history when
+    none is given.
+    """
+    if output is None:
+        output = scratch_path(spark, "backtest")
+        backtest(spark, tables_dir, output)
+    return spark.read.parquet(f"{output}/errors")
+
+
+def tune_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The error other settings of the registered models would have had, the best one marked."""
+    from latelabel.plans import trials
 
     t = Tables(spark, tables_dir)
-    return run(t.trips, t.model_specs)
+    return trials.tune_models(t.trips, t.model_specs)
+
+
+def tree_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour by hour, how the decision tree copes with a change of traffic."""
+    from latelabel.plans import trials
+
+    t = Tables(spark, tables_dir)
+    return trials.tree_drift_report(t.roadworks_trips, t.model_specs)
+
+
+def serve_predictions_replay(spark: SparkSession, tables_dir: str, model_table: str | None = None) -> DataFrame:
+    """The inference loop replayed in order of arrival: the prediction log with its features.
+
+    The versions that served are appended to ``model_table`` (a new one by default).
+    """
+    from latelabel.plans.arrivals import serve_replay
+
+    t = Tables(spark, tables_dir)
+    log = serve_replay(
+        t.pick_ups, t.drop_offs, t.model_specs, model_table=model_table or scratch_path(spark, "models")
+    )
+    return stored(log, scratch_path(spark, "served"))
 
 
 def scaled_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,11 +416,3 @@ def encode_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     from latelabel.sources.trips import encode_trip_events as encode, split_trip_events as split
 
     return encode(split(Tables(spark, tables_dir).trips))
-
-
-def backtest_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean absolute error per model and hourly step of the replayed trip history."""
-    from latelabel.plans.backtest import backtest as run, backtest_errors as errors
-
-    t = Tables(spark, tables_dir)
-    return errors(run(t.trips, t.model_specs))

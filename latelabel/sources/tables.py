@@ -71,6 +71,11 @@ class Tables:
     def trips(self) -> DataFrame:
         return self.spark.read.schema(TRIPS_SCHEMA).parquet(f"{self.tables_dir}/trips.parquet")
 
+    @cached_property
+    def roadworks_trips(self) -> DataFrame:
+        """A second trip history, in which traffic changes halfway."""
+        return self.spark.read.schema(TRIPS_SCHEMA).parquet(f"{self.tables_dir}/roadworks_trips.parquet")
+
     @cached_property
     def model_specs(self) -> DataFrame:
         return self.spark.read.schema(MODEL_SPECS_SCHEMA).parquet(
