@@ -2,8 +2,10 @@
 
 Every block of a page gets a density: its characters per tag, lowered where
 many of them are link text.  The block whose children have the greatest densities in
-total holds the article.  On the path from it up to the body, the least density
-is the threshold that blocks beside the path must reach to belong to it.
+total leads to the article: the whole ``article`` or ``main`` around it is taken,
+with its title, lede and short sections.  Pages without these elements give what
+lies around the block up to where links outweigh text.  Blocks further off must
+reach the least density on the path from the block up to the body.
 Blocks that name themselves as menus, adverts and the like take no part.
 """
 
@@ -127,6 +129,10 @@ def _density(block: Block, body: Block) -> float:
     return block.chars / block.tags * max(math.log(max(block.chars / links * block.tags / link_tags, 1.0)), 0.0) / max(base, 1.0)
 
 
+def _mostly_links(links: int, chars: int) -> bool:
+    return 2 * links > chars
+
+
 def _texts(block: Block, wanted: set[int] | None) -> list[str]:
     """Texts of the subtree in page order, a line per run of text between block borders."""
     lines, run, work = [], [], [block]
@@ -166,10 +172,19 @@ def main_text(html: str | None) -> str:
     while id(path[-1]) in parent:
         path.append(parent[id(path[-1])])
     threshold = min(density[id(block)] for block in path)
-    wanted = {id(block) for block in path} | {id(block) for block in _in_order(best)}
-    for above in path[1:]:
+    articles = [i for i, block in enumerate(path) if block.tag == "article"]
+    mains = [i for i, block in enumerate(path) if block.tag == "main"]
+    whole = (articles or mains or [0])[-1]
+    wanted = {id(block) for block in path} | {id(block) for block in _in_order(path[whole])}
+    near = True
+    for i in range(whole + 1, len(path)):
+        below, above = path[i - 1], path[i]
+        if articles or mains:
+            near = bool(mains) and i <= mains[-1]
+        else:
+            near = near and not _mostly_links(above.links - below.links, above.chars - below.chars)
         for child in _children(above):
-            if id(child) not in wanted and density[id(child)] >= threshold:
+            if id(child) not in wanted and (density[id(child)] >= threshold or near and not _mostly_links(child.links, child.chars)):
                 wanted.update(id(block) for block in _in_order(child))
     return "\n".join(_texts(root, wanted))
 

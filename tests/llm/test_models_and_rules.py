@@ -119,6 +119,23 @@ def test_pages_yield_their_article_only():
     assert html_text.main_text("<p>" * 20_000 + "deep" + "<div>" * 20_000) == "deep"
 
 
+LONG = "<p>" + "many words of text " * 16 + "</p>"
+MENU = "<div>" + "<a href=/>Elsewhere</a> " * 9 + "</div>"
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_short_parts_of_an_article_stay(tag):
+    parts = f"<h1>Title</h1><p>The lede.</p><div>{LONG * 10}</div><section><h2>Part</h2><p>Short.</p></section><section>{LONG}</section>"
+    lines = html_text.main_text(f"<body>{MENU}<{tag}>{parts}</{tag}></body>").split("\n")
+    assert lines[:2] == ["Title", "The lede."] and lines[12:14] == ["Part", "Short."] and len(lines) == 15
+
+
+def test_a_title_beside_the_article_stays():
+    page = f"<main><h1>Title</h1><article><p>The lede.</p><div>{LONG * 10}</div></article>{MENU}</main>"
+    lines = html_text.main_text(page).split("\n")
+    assert lines[:2] == ["Title", "The lede."] and len(lines) == 12
+
+
 def test_pages_keep_a_row_each(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None)], "page_id int, url string, html string")
     assert sorted((r.page_id, r.n_chars == len(r.text)) for r in html_text.extract(pages).collect()) == [(1, True), (2, True), (2, True)]
