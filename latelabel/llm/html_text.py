@@ -6,7 +6,8 @@ total leads to the article: the whole ``article`` or ``main`` around it is taken
 with its title, lede and short sections.  Pages without these elements give what
 lies around the block up to where links outweigh text.  Blocks further off must
 reach the least density on the path from the block up to the body.
-Blocks that name themselves as menus, adverts and the like take no part.
+Forms and blocks that name themselves as menus, adverts and the like take no
+part, unless they hold the article.
 """
 
 from __future__ import annotations
@@ -33,13 +34,15 @@ BLOCKS = frozenset(
     "thead tr ul".split()
 )
 #: Elements that never hold an article's text.
-OUTSIDE = frozenset("aside button dialog fieldset footer form head menu nav select".split())
-#: Words in a class, id or role that say the same.
+OUTSIDE = frozenset("aside button dialog fieldset footer head menu nav select".split())
+#: Words in a class, id or role that say the same, if the block doesn't hold the article.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: A block with at least this share of a page's unlinked text may hold the article whatever its name.
+MAJOR = 0.5
 #: An open element of the key is closed by a start tag of its set.
 CLOSED_BY = {
     "p": BLOCKS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
@@ -50,19 +53,21 @@ CLOSED_BY = {
 class Block:
     """A block element: its own text and child blocks in page order, and counts for the whole subtree."""
 
-    __slots__ = ("tag", "parts", "outside", "chars", "links", "tags", "link_tags")
+    __slots__ = ("tag", "parts", "outside", "doubtful", "named", "chars", "links", "tags", "link_tags")
 
-    def __init__(self, tag: str, outside: bool = False) -> None:
-        self.tag, self.outside, self.parts = tag, outside, []
+    def __init__(self, tag: str, outside: bool = False, doubtful: bool = False, named: bool = False) -> None:
+        self.tag, self.outside, self.doubtful, self.named, self.parts = tag, outside, doubtful, named, []
         self.chars = self.links = self.link_tags = 0
         self.tags = 1
 
 
-def _is_outside(tag: str, attributes: str, parents: list[Block]) -> bool:
-    if tag in OUTSIDE or (tag == "header" and not any(b.tag in ("article", "main") for b in parents)):
-        return True
-    named = " ".join(a or b or c for _, a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ""
-    return tag != "body" and not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", named.lower()))
+def _opened(tag: str, attributes: str, parents: list[Block]) -> Block:
+    """A new block; ``doubtful`` if its names mention a word for what is outside, ``named`` if one starts with it."""
+    outside = tag in OUTSIDE or (tag == "header" and not any(b.tag in ("article", "main") for b in parents))
+    names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
+    mentioned = tag != "body" and not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    named = mentioned and any(re.split(r"[^a-z]+", name)[0] in OUTSIDE_NAMES for name in names.split())
+    return Block(tag, outside, mentioned or tag == "form", named)
 
 
 def parse(html: str) -> Block:
@@ -102,7 +107,7 @@ def parse(html: str) -> Block:
             while len(stack) > 1 and tag in CLOSED_BY.get(stack[-1].tag, ()):
                 stack.pop()
             in_link = 0
-            block = Block(tag, _is_outside(tag, attributes, stack))
+            block = _opened(tag, attributes, stack)
             stack[-1].parts.append(block)
             stack.append(block)
     add(html[at:])
@@ -121,6 +126,34 @@ def _in_order(root: Block) -> list[Block]:
     return found
 
 
+def _leave_out_doubtful(root: Block) -> None:
+    """Put doubtful blocks outside unless they hold a main, an h1, an article or the greater part of the text.
+
+    Comments can be longer than what they are about, and each an ``article``.  So
+    an article named as one doesn't count, nor does the length of a block named
+    so where the page has an article elsewhere.
+    """
+    blocks = _in_order(root)
+    if not any(block.doubtful for block in blocks):
+        return
+    plain = {id(block): block.chars - block.links for block in blocks}
+    articles = {id(block): block.tag == "main" or block.tag == "article" and not block.named for block in blocks}
+    holds = {id(block): articles[id(block)] or block.tag == "h1" for block in blocks}
+    for block in reversed(blocks):
+        for child in _children(block):
+            plain[id(block)] += plain[id(child)]
+            holds[id(block)] |= holds[id(child)]
+    around = {id(root): 0}
+    for block in blocks:
+        for child in _children(block):
+            around[id(child)] = around[id(block)] + articles[id(block)]
+    total = sum(articles[id(block)] and plain[id(block)] > 0 for block in blocks)
+    for block in blocks:
+        if block.doubtful and not holds[id(block)]:
+            major = plain[id(block)] > 0 and plain[id(block)] >= MAJOR * plain[id(root)]
+            block.outside = not major or block.named and total > around[id(block)]
+
+
 def _density(block: Block, body: Block) -> float:
     if not block.chars:
         return 0.0
@@ -158,6 +191,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     root = parse(html)
+    _leave_out_doubtful(root)
     blocks = _in_order(root)
     parent = {id(child): block for block in blocks for child in _children(block)}
     for block in reversed(blocks[1:]):

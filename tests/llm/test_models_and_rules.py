@@ -136,6 +136,22 @@ def test_a_title_beside_the_article_stays():
     assert lines[:2] == ["Title", "The lede."] and len(lines) == 12
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content-sidebar-wrap"><article>', "</article></div>"), ('<main class="no-sidebar">', "</main>"),
+    ('<article class="post has-comments">', "</article>"), ("<form action=/><div>", "</div></form>"), ('<div class="with-banner">', "</div>"),
+])
+def test_wrappers_that_mention_a_sidebar_keep_their_article(start, end):
+    page = f'{start}<h2>Title</h2>{LONG * 3}<div class="share">Share this</div>{end}<form><p>Sign up</p></form>'
+    lines = html_text.main_text(page).split("\n")
+    assert lines[0] == "Title" and len(lines) == 4
+
+
+def test_comments_longer_than_the_article_stay_out():
+    comments = f'<div id="comments"><article class="comment-body">{LONG * 4}</article></div>'
+    assert html_text.main_text(f"<article><h1>Title</h1>{LONG}</article>{comments}").split("\n")[0] == "Title"
+    assert len(html_text.main_text(f"<article><h1>Title</h1>{LONG}</article>{comments}").split("\n")) == 2
+
+
 def test_pages_keep_a_row_each(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None)], "page_id int, url string, html string")
     assert sorted((r.page_id, r.n_chars == len(r.text)) for r in html_text.extract(pages).collect()) == [(1, True), (2, True), (2, True)]
