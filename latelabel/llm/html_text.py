@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^>"'])*+)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: An unquoted value at the end of a tag; a slash there is part of it.
+_UNQUOTED_END = re.compile(r"""=\s*[^\s"']+\Z""")
 
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
@@ -88,6 +90,8 @@ def parse(html: str) -> Block:
         closing, tag, attributes = match[1], (match[2] or "").lower(), match[3]
         if not tag:
             continue
+        if tag == "svg" and attributes.endswith("/") and not _UNQUOTED_END.search(attributes):
+            continue
         if tag in RAW and not closing:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else len(html)

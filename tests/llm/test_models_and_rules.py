@@ -152,6 +152,12 @@ def test_comments_longer_than_the_article_stay_out():
     assert len(html_text.main_text(f"<article><h1>Title</h1>{LONG}</article>{comments}").split("\n")) == 2
 
 
+def test_text_after_a_self_closed_svg_stays():
+    page = '<article><p>One <svg/>two.</p><p><svg class="a=b" />Three <svg id=x/><path></svg>four.</p></article>'
+    assert html_text.main_text(page).split("\n") == ["One two.", "Three four."]
+    assert html_text.main_text("<p>One <svg viewBox='0 0 1 1'/> two") == "One two"
+
+
 def test_pages_keep_a_row_each(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None)], "page_id int, url string, html string")
     assert sorted((r.page_id, r.n_chars == len(r.text)) for r in html_text.extract(pages).collect()) == [(1, True), (2, True), (2, True)]
