@@ -79,7 +79,7 @@ def _read(batch: pa.RecordBatch) -> Words:
 
 
 def _telling_words(sample: DataFrame, most: int, least_documents: int) -> np.ndarray:
-    """Words over-represented in toxic documents, by the likelihood ratio."""
+    """Words whose odds of a toxic document are over twice the sample's, by the likelihood ratio."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -110,7 +110,7 @@ def _telling_words(sample: DataFrame, most: int, least_documents: int) -> np.nda
         sample.mapInArrow(distinct, "word long, n_toxic long, n long")
         .groupBy("word")
         .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n"))
-        .where((a >= least_documents) & (a > 2 * rate * n))
+        .where((a >= least_documents) & (a * (1 - rate) > 2 * rate * (n - a)))
         .orderBy(surprise.desc(), "word")
         .limit(most)
     )

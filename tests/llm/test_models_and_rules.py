@@ -43,25 +43,35 @@ def test_rule_order_never_changes_a_verdict(spark):
     assert sum(verdicts[0].values()) == 0 or not any(v for k, v in verdicts[0].items() if k)
 
 
-def _labelled(spark, column, spoil):
+def _labelled(spark, column, spoil, share=0.3):
     """Made-up documents; ``spoil`` turns a clean text into one with label 1."""
     rnd = random.Random(3)
     words = ["".join(rnd.choice("lmnoprstu") for _ in range(5)) for _ in range(500)]
     rows, labels = [], []
     for i in range(900):
         sentences = [" ".join(rnd.choice(words) for _ in range(9)) + "." for _ in range(rnd.randrange(2, 9))]
-        label = int(rnd.random() < 0.3)
+        label = int(rnd.random() < share)
         rows.append(" ".join(spoil(sentences, rnd) if label else sentences))
         labels.append((i * 3, label if i % 50 else None))
     return documents(spark, rows), spark.createDataFrame(labels, f"doc_id long, {column} int")
 
 
-def test_toxicity_is_learned_from_documents_and_found_in_sentences(spark):
-    def spoil(sentences, rnd):  # "vile" and "foul" stand for insults
-        sentences[rnd.randrange(len(sentences))] += f" such {rnd.choice(['Vile', 'foul'])} things."
-        return sentences
+def _insult(sentences, rnd):
+    """Add a made-up insult; "vile" and "foul" stand for real ones."""
+    sentences[rnd.randrange(len(sentences))] += f" such {rnd.choice(['Vile', 'foul'])} things."
+    return sentences
+
+
+@pytest.mark.parametrize("share", [0.5, 0.8])
+def test_toxicity_is_learned_where_most_labels_are_toxic(spark, share):
+    docs, labels = _labelled(spark, "toxic", _insult, share)
+    model = toxicity.train(docs, labels, F.col("doc_id") % 2 == 0)
+    held = toxicity.score(docs, model).join(labels, "doc_id").where("doc_id % 2 = 1 and toxic is not null").collect()
+    assert np.mean([(r.score >= 0.7) == r.toxic for r in held]) > 0.97
 
-    docs, labels = _labelled(spark, "toxic", spoil)
+
+def test_toxicity_is_learned_from_documents_and_found_in_sentences(spark):
+    docs, labels = _labelled(spark, "toxic", _insult)
     model = toxicity.train(docs, labels, F.col("doc_id") % 2 == 0)
     held = toxicity.score(docs, model).join(labels, "doc_id").where("doc_id % 2 = 1 and toxic is not null").collect()
     assert np.mean([(r.score >= 0.7) == r.toxic for r in held]) > 0.97
