@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelabel.llm.components import components
-from latelabel.llm.store import broadcast_if_small, written
+from latelabel.llm.store import ROW_KEY, broadcast_if_small, with_row_keys, written
 from latelabel.llm.superminhash import band_codes, signatures
 from latelabel.llm.words import mix, pieces, window_codes, within_text, words_of
 
@@ -226,6 +226,15 @@ def find(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 
 
 def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, the one of least doc_id, of each near-duplicate group."""
-    copies = written(find(docs, width, percent).where(~F.col("kept")).select("doc_id").distinct(), "near-copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row, one of least doc_id, of each near-duplicate group.
+
+    Rows are told apart whatever their ids: those that repeat a row are copies of
+    it, and those that only share its doc_id are not.  Null ids come last.
+    """
+    rows = with_row_keys(docs, "near-copy-rows")
+    found = find(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), width, percent)
+    groups = written(found.select(F.col("doc_id").alias(ROW_KEY), "component_id"), "near-copy-groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    first = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
+    copies = written(groups.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_anti").select(ROW_KEY), "near-copies")
+    return rows.join(broadcast_if_small(copies), ROW_KEY, "left_anti").select(*docs.columns)

@@ -9,6 +9,8 @@ from latelabel.session import scratch_path
 
 #: A side of a join is broadcast up to this many rows of a few numbers each.
 BROADCAST_ROWS = 1_000_000
+#: Column that tells rows apart whose ids are null or shared.
+ROW_KEY = "_row_key"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -25,6 +27,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a number of its own for every row; written, so that each read finds the same ones."""
+    return written(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), name)
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a written table for broadcast if it is counted small; else Spark shuffles."""
     return F.broadcast(df) if df.count() <= most_rows else df

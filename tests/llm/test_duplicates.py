@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from latelabel.llm import near_duplicates, substring_dedup
+from latelabel.llm import decontamination, near_duplicates, substring_dedup
 from latelabel.llm.superminhash import signatures
 from latelabel.llm.words import mix
 from tests.llm.corpus import documents
@@ -41,6 +41,17 @@ def test_near_duplicate_groups_equal_brute_force(spark, width, percent):
     assert {r.doc_id for r in kept.collect()} == {k for k, v in found.items() if v[2]}
 
 
+def test_rows_are_dropped_by_text_whatever_their_ids(spark):
+    one, two, three, leak = (" ".join(f"{name}{i}" for i in range(30)) for name in ("a", "b", "c", "leak"))
+    rows = [(None, one), (7, one), (7, two), (5, two), (5, three), (5, three), (None, leak), (None, leak), (7, leak), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.without_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(7, one), (5, two), (5, three), (7, leak), (None, None)], key=str)
+    items = spark.createDataFrame([("x", leak)], "item_id string, text string")
+    clean = [tuple(r) for r in decontamination.without_leaks(docs, items).collect()]
+    assert sorted(clean, key=str) == sorted([r for r in rows if r[1] != leak], key=str)
+
+
 def test_signature_agreement_estimates_similarity():
     code = mix(np.arange(1, 1_501, dtype=np.uint64))
     owner = np.repeat([0, 1], 1_000)
