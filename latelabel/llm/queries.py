@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latelabel.llm import (
+    centroids,
     decontamination,
     html_text,
     mixing,
@@ -17,6 +18,7 @@ from latelabel.llm import (
     quality_classifier,
     quality_rules,
     sharding,
+    source_divergence,
     substring_dedup,
     token_counts,
     toxicity,
@@ -108,3 +110,17 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 50-word passages that earlier documents have."""
     left = substring_dedup.without_repeats(_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector around 40 centroids, after five rounds of moving them."""
+    found = centroids.cluster(_table(spark, tables_dir, "embeddings"), k=40, rounds=5)
+    digits = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return centroids.with_inertia(found, F.sha2(digits.cast("binary"), 256).alias("centroid_sha256")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between sources of a language, and the 200 terms each overuses most."""
+    return source_divergence.audit(_table(spark, tables_dir, "documents"))
