@@ -28,6 +28,7 @@ from latelabel.functions.decode import (
 
 # Fixed record schema of every topic, as the Kafka source exposes it.
 RECORD_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+RECORD_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
 # Topic names and the capture tables that hold them.
 PICK_UPS = "pick-ups"
@@ -317,14 +318,19 @@ def quarantine(raws: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def scorable(name: Column) -> Column:
+    """Whether a trip id or model name can be part of a prediction record's key."""
+    return (name != "") & ~name.contains(KEY_SEPARATOR)
+
+
 def prediction_records(scored: DataFrame) -> DataFrame:
     """Prediction log records for scored trips: key ``trip#model``, JSON value.
 
     ``scored`` has trip_id, model, the six feature columns and prediction.  The
     value holds the exact features that were scored and the prediction, with
-    NULL features written as JSON null.  Rows whose trip id or model name
-    contain the key separator are refused (dropped), since their key could not
-    be split back.
+    NULL features written as JSON null.  Rows whose trip id or model name is
+    empty or contains the key separator are refused (dropped), since their key
+    could not be split back.
     """
     names = [name for name, _ in FEATURE_FIELDS]
     features = F.struct(*[F.col(n) for n in names])
@@ -333,8 +339,7 @@ def prediction_records(scored: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"},
     )
     key = F.concat_ws(KEY_SEPARATOR, F.col("trip_id"), F.col("model"))
-    valid = ~F.col("trip_id").contains(KEY_SEPARATOR) & ~F.col("model").contains(KEY_SEPARATOR)
-    return scored.where(valid).select(
+    return scored.where(scorable(F.col("trip_id")) & scorable(F.col("model"))).select(
         "trip_id",
         "model",
         features.alias("features"),
