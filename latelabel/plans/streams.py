@@ -7,8 +7,15 @@ under the session's checkpoint root and returns the maintained table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from latelabel.session import scratch_path
+from latelabel.sources import topics
+from latelabel.sources.tables import Tables
+from latelabel.streaming.loop import Services, replay
 from latelabel.streaming.services import run_service
 
 
@@ -51,7 +58,6 @@ def monitor_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trip's features as emitted when its first pick-up record arrived."""
-    from latelabel.session import scratch_path
     from latelabel.streaming.serving import run_features
 
     service = run_features(spark, tables_dir, scratch_path(spark, "stream-features"))
@@ -60,8 +66,6 @@ def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def learn_from_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model table kept by the learning service over the three topics."""
-    from latelabel.session import scratch_path
-    from latelabel.sources.tables import Tables
     from latelabel.streaming.learning import run_learning
 
     specs = Tables(spark, tables_dir).model_specs
@@ -72,8 +76,6 @@ def learn_from_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serve_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction records written by the inference service as pick-ups arrive,
     with models trained by the learning step of the same loop."""
-    from latelabel.session import scratch_path
-    from latelabel.sources.tables import Tables
     from latelabel.streaming.serving import run_loop
 
     specs = Tables(spark, tables_dir).model_specs
@@ -84,3 +86,27 @@ def serve_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_trip_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trips table upserted by trip as records arrive: one row per trip."""
     return run_service(spark, tables_dir, "stream-trip-state", ["trip_state"]).trip_state.current()
+
+
+def arrival_times(pick_ups: DataFrame, parts: int) -> list[dt.datetime]:
+    """Times that cut the span in which pick-up records arrived into equal parts; none if there are no records."""
+    first, last = pick_ups.agg(F.min("timestamp"), F.max("timestamp")).select(*(F.unix_seconds(F.col(c)) for c in ("min(timestamp)", "max(timestamp)"))).first()
+    if first is None:
+        return []
+    return [dt.datetime.fromtimestamp(first + (last - first) * i // parts, dt.timezone.utc) for i in range(1, parts)]
+
+
+def run_services(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+    """Predictions, learned samples and error of each model after the services worked through both topics.
+
+    The captured records come in ``parts`` portions by time of arrival, each once
+    the one before has been scored, learned and measured.  Records come faster
+    than they once did, so models are reloaded for every batch.
+    """
+    tables = Tables(spark, tables_dir)
+    services = Services(spark, scratch_path(spark, "services"), refresh_seconds=0)
+    services.register(tables.model_specs)
+    pick_ups = tables.raw(topics.PICK_UPS)
+    for _ in replay(services, pick_ups, tables.raw(topics.DROP_OFFS), arrival_times(pick_ups, parts)):
+        pass
+    return services.report()
