@@ -6,11 +6,12 @@ inside whole-stage code generation; no Python runs per row.
 
 from latelabel.functions.decode import (
     iso_datetime,
-    is_json_object_text,
+    is_one_object,
     json_double,
     json_int,
     json_boolean,
     json_string,
+    parsed_alone,
     utf8_text,
 )
 from latelabel.functions.features import (
@@ -29,7 +30,8 @@ __all__ = [
     "hour_end",
     "hour_sin",
     "hour_start",
-    "is_json_object_text",
+    "is_one_object",
+    "parsed_alone",
     "is_weekend",
     "iso_datetime",
     "json_boolean",

@@ -4,7 +4,8 @@ Records carry a binary key and a binary value.  A value is accepted when it is
 valid UTF-8 holding exactly one JSON object (RFC 8259): ``try_parse_json``
 already rejects NaN/Infinity tokens, cut-off text, single quotes and comments,
 and the object check below rejects top-level arrays and scalars as well as
-text trailing after the object.
+text trailing after the object.  Every value is parsed once; fields are then
+read under ``ROOT``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 # JSON insignificant white space (RFC 8259, section 2): space, tab, LF, CR.
 JSON_WHITESPACE = " \t\n\r"
 
+# Where a parsed record's object lies.
+ROOT = "$[0]"
+
 # ISO-8601 local date-time: date, 'T', hours, minutes, seconds, optional fraction.
 ISO_LOCAL_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
@@ -24,16 +28,19 @@ def utf8_text(binary: Column) -> Column:
     return F.try_validate_utf8(binary.cast("string"))
 
 
-def is_json_object_text(text: Column, parsed: Column) -> Column:
-    """True when ``text`` parsed (``parsed`` not NULL) as one JSON object."""
-    stripped = F.trim(text, F.lit(JSON_WHITESPACE))
-    shaped = parsed.isNotNull() & stripped.startswith("{") & stripped.endswith("}")
-    # The parser ignores what follows the first object.  Text after it can't fit
-    # both into an array and into an object, so both must still parse.
-    in_array = F.try_parse_json(F.concat(F.lit("["), stripped, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), stripped, F.lit("}")))
-    has_more = F.instr(stripped, "}") < F.length(stripped)
-    return shaped & F.when(has_more, in_array.isNotNull() & in_object.isNotNull()).otherwise(True)
+def parsed_alone(text: Column) -> Column:
+    """``text`` parsed as the first of two array elements, the other being a hash of it; else NULL.
+
+    The parser ignores what follows the first value, so the hash tells whether
+    it read to the end: text that closes the array early can't hold its own hash.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_one_object(text: Column, parsed: Column) -> Column:
+    """Whether ``text`` is one JSON object and nothing more, given ``parsed_alone`` of it."""
+    ends = F.try_variant_get(parsed, "$[1]", "long") == F.xxhash64(text)
+    return ends & F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
 
 
 def json_string(variant: Column, path: str) -> Column:

@@ -9,9 +9,9 @@ from latelabel.sources import topics
 
 # The main event value of each topic: the field a row is useless without.
 MAIN_VALUE = {
-    topics.PICK_UPS: lambda doc: topics.iso_datetime(topics.json_string(doc, "$.pickup_datetime")),
-    topics.DROP_OFFS: lambda doc: topics.iso_datetime(topics.json_string(doc, "$.drop_off_datetime")),
-    topics.PREDICTIONS: lambda doc: topics.json_double(doc, "$.prediction"),
+    topics.PICK_UPS: lambda doc: topics.iso_datetime(topics.json_string(doc, f"{topics.ROOT}.pickup_datetime")),
+    topics.DROP_OFFS: lambda doc: topics.iso_datetime(topics.json_string(doc, f"{topics.ROOT}.drop_off_datetime")),
+    topics.PREDICTIONS: lambda doc: topics.json_double(doc, f"{topics.ROOT}.prediction"),
 }
 
 

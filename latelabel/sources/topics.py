@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latelabel.functions.decode import (
+    ROOT,
     iso_datetime,
-    is_json_object_text,
+    is_one_object,
     json_double,
     json_int,
     json_string,
+    parsed_alone,
     utf8_text,
 )
 
@@ -162,12 +164,12 @@ def classify_records(raw: DataFrame, topic: str) -> DataFrame:
         "*",
         key_text.alias("key_text"),
         value_text.alias("value_text"),
-    ).withColumn("doc", F.try_parse_json(F.col("value_text")))
+    ).withColumn("doc", parsed_alone(F.col("value_text")))
     reason = (
         F.when(F.col("key").isNull(), F.lit(NULL_KEY))
         .when(F.col("key_text").isNull(), F.lit(KEY_NOT_UTF8))
         .when(F.col("value").isNotNull() & F.col("value_text").isNull(), F.lit(VALUE_NOT_UTF8))
-        .when(~F.coalesce(is_json_object_text(F.col("value_text"), F.col("doc")), F.lit(False)),
+        .when(~F.coalesce(is_one_object(F.col("value_text"), F.col("doc")), F.lit(False)),
               F.lit(VALUE_NOT_JSON))
     )
     if topic == PREDICTIONS:
@@ -204,12 +206,12 @@ def pick_up_fields(doc: Column) -> list[Column]:
     return [
         F.col("timestamp").alias("received_at"),
         F.col("key_text").alias("trip_id"),
-        iso_datetime(json_string(doc, "$.pickup_datetime")).alias("pick_up_at"),
-        json_int(doc, "$.passenger_count").alias("passenger_count"),
-        json_double(doc, "$.pickup_longitude").alias("pick_up_longitude"),
-        json_double(doc, "$.pickup_latitude").alias("pick_up_latitude"),
-        json_double(doc, "$.dropoff_longitude").alias("drop_off_longitude"),
-        json_double(doc, "$.dropoff_latitude").alias("drop_off_latitude"),
+        iso_datetime(json_string(doc, f"{ROOT}.pickup_datetime")).alias("pick_up_at"),
+        json_int(doc, f"{ROOT}.passenger_count").alias("passenger_count"),
+        json_double(doc, f"{ROOT}.pickup_longitude").alias("pick_up_longitude"),
+        json_double(doc, f"{ROOT}.pickup_latitude").alias("pick_up_latitude"),
+        json_double(doc, f"{ROOT}.dropoff_longitude").alias("drop_off_longitude"),
+        json_double(doc, f"{ROOT}.dropoff_latitude").alias("drop_off_latitude"),
     ]
 
 
@@ -225,7 +227,7 @@ def drop_off_fields(doc: Column) -> list[Column]:
     return [
         F.col("timestamp").alias("received_at"),
         F.col("key_text").alias("trip_id"),
-        iso_datetime(json_string(doc, "$.drop_off_datetime")).alias("drop_off_at"),
+        iso_datetime(json_string(doc, f"{ROOT}.drop_off_datetime")).alias("drop_off_at"),
     ]
 
 
@@ -240,7 +242,7 @@ _FEATURE_VARIANTS = "struct<" + ",".join(f"{name}:variant" for name, _ in FEATUR
 
 def features_field(doc: Column) -> Column:
     """The logged ``features`` object as a struct; NULL when not an object."""
-    obj = F.try_variant_get(doc, "$.features", _FEATURE_VARIANTS)
+    obj = F.try_variant_get(doc, f"{ROOT}.features", _FEATURE_VARIANTS)
     fields = [
         F.try_variant_get(obj[name], "$", type_name).alias(name) for name, type_name in FEATURE_FIELDS
     ]
@@ -253,7 +255,7 @@ def prediction_fields(doc: Column) -> list[Column]:
         F.split_part(F.col("key_text"), F.lit(KEY_SEPARATOR), F.lit(1)).alias("trip_id"),
         F.split_part(F.col("key_text"), F.lit(KEY_SEPARATOR), F.lit(2)).alias("model"),
         features_field(doc).alias("features"),
-        json_double(doc, "$.prediction").alias("prediction"),
+        json_double(doc, f"{ROOT}.prediction").alias("prediction"),
     ]
 
 
@@ -264,7 +266,7 @@ def decode_predictions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     six fields are cast.
     """
     staged = classify_records(raw, PREDICTIONS).withColumn(
-        "_features", F.try_variant_get(F.col("doc"), "$.features", _FEATURE_VARIANTS)
+        "_features", F.try_variant_get(F.col("doc"), f"{ROOT}.features", _FEATURE_VARIANTS)
     )
     obj = F.col("_features")
     def field(name, type_name):
@@ -278,7 +280,7 @@ def decode_predictions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         F.split_part(F.col("key_text"), F.lit(KEY_SEPARATOR), F.lit(1)).alias("trip_id"),
         F.split_part(F.col("key_text"), F.lit(KEY_SEPARATOR), F.lit(2)).alias("model"),
         feats.alias("features"),
-        json_double(F.col("doc"), "$.prediction").alias("prediction"),
+        json_double(F.col("doc"), f"{ROOT}.prediction").alias("prediction"),
         "partition",
         "offset",
         "reason",

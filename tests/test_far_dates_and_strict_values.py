@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from latelabel.functions.decode import is_json_object_text, json_boolean, json_double
+from latelabel.functions.decode import is_one_object, json_boolean, json_double, parsed_alone
 from latelabel.learners import tree
 from latelabel.learners.samples import X_COLS
 from latelabel.operators.asof import prior_sum_count
@@ -23,7 +23,7 @@ def test_only_one_whole_object_is_accepted(spark):
         '{"a":1} x}': False, '{"a":1},{"b":2}': False, '{"a":1},"x":{"b":2}': False, '{"a":1}],{"b":2}': False, "[1]": False,
     }
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    accepted = is_json_object_text(F.col("t"), F.try_parse_json("t"))
+    accepted = is_one_object(F.col("t"), parsed_alone(F.col("t")))
     assert {r.t: r.ok for r in df.select("t", F.coalesce(accepted, F.lit(False)).alias("ok")).collect()} == texts
 
 
