@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latelabel.llm.store import ROW_KEY, broadcast_if_small, with_row_keys, written
+from latelabel.llm.store import ROW_KEY, broadcast_if_small, passing_tables, with_row_keys, written
 
 SEPARATORS = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -129,9 +129,13 @@ def find(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     )
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs``, unchanged, that hold no window of any item; ids may be null or shared."""
-    rows = with_row_keys(docs, "leak-rows")
-    found = find(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), items, window)
-    leaking = written(found.where("contaminated").select(F.col("doc_id").alias(ROW_KEY)), "leaking-rows")
+def without_leaks(docs: DataFrame, items: DataFrame, window: int = 10, stored: bool = False) -> DataFrame:
+    """The rows of ``docs``, unchanged, that hold no window of any item; ids may be null or shared.
+
+    ``stored`` saves a copy of ``docs`` if it was read straight from Parquet files.
+    """
+    rows = with_row_keys(docs, "leak-rows", stored)
+    with passing_tables():
+        found = find(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), items, window)
+        leaking = written(found.where("contaminated").select(F.col("doc_id").alias(ROW_KEY)), "leaking-rows", lasting=True)
     return rows.join(broadcast_if_small(leaking), ROW_KEY, "left_anti").select(*docs.columns)

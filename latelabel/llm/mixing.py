@@ -53,21 +53,22 @@ def _same_source(left: DataFrame, right: DataFrame) -> Column:
     return left["source"].eqNullSafe(right["source"])
 
 
-def plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_repeats: float = 2.0) -> DataFrame:
+def plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_repeats: float = 2.0,
+         key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Words taken from each document.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``.  Sources in code point
     order, null last, get ``weights`` in turn and together ``share`` times all
     words; none exceeds ``most_repeats`` times its size.  Adds up to each
     source's target to the word: the document on the cut gives a part of its
-    words.  Returns doc_id, source, key, size, source_size, target, epochs,
+    words.  Documents are taken in the order of a hash of ``key``.  Returns doc_id, source, key, size, source_size, target, epochs,
     rest, before (words of the source ahead of it) and taken.
     """
     sizes = written(
         docs.select(
             "doc_id", "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            hash_key("doc_id").alias("key"),
+            hash_key(*key).alias("key"),
         ),
         "mixing-sizes",
     )
@@ -95,7 +96,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     has one cut key, and a row's copies follow from its own key.  Rows without
     words are kept once per epoch.
     """
-    planned = plan(docs, weights, share, most_repeats)
+    key = ("doc_id", "text")  # ids may be null or shared
+    planned = plan(docs, weights, share, most_repeats, key)
     over = F.col("before") + F.col("size") / 2 > F.col("rest")
     cuts = written(
         planned.groupBy("source").agg(
@@ -105,7 +107,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
         ),
         "mixing-cuts",
     )
-    here = F.struct(hash_key(docs["doc_id"]).alias("key"), docs["doc_id"])
+    here = F.struct(hash_key(*(docs[c] for c in key)).alias("key"), docs["doc_id"])
     extra = F.when(F.col("_rest") <= 0, 0).when(F.col("_cut").isNull() | (here < F.col("_cut")), 1).otherwise(0)
     copies = (F.col("_epochs") + extra).cast("int")
     return (

@@ -24,20 +24,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latelabel.llm.components import components
-from latelabel.llm.store import ROW_KEY, broadcast_if_small, with_row_keys, written
+from latelabel.llm.store import ROW_KEY, broadcast_if_small, passing_tables, with_row_keys, written
 from latelabel.llm.superminhash import band_codes, signatures
 from latelabel.llm.words import mix, pieces, window_codes, within_text, words_of
 
-BAND_ROWS = 4
+#: Rows of a band: as many as let a signature of SIGNATURE rows keep to MISSED.
+BAND_ROWS, SIGNATURE = (4, 3, 2, 1), 256
 #: Chance to miss a pair just at the threshold, over all bands.
 MISSED = 1e-6
 #: Documents of a crowd compared within one task, on either side.
 BLOCK = 256
 
 
-def _bands(percent: int) -> int:
-    """Bands needed so that a pair at the threshold shares one but for a chance of MISSED."""
-    return min(256 // BAND_ROWS, math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** BAND_ROWS) + 1e-12)))
+def _bands(percent: int) -> tuple[int, int]:
+    """Bands, and rows of each, so that a pair at the threshold shares a band but for a chance of MISSED.
+
+    Low thresholds need bands of fewer rows, which bring more candidates.
+    """
+    for rows in BAND_ROWS:
+        shared = min((percent / 100) ** rows, 1 - 1e-12)
+        bands = math.ceil(math.log(MISSED) / math.log1p(-shared))
+        if bands * rows <= SIGNATURE:
+            break
+    return bands, rows
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +74,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], code[new]
 
 
-def _described(docs: DataFrame, width: int, bands: int) -> DataFrame:
+def _described(docs: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
     """Per document: set size, two hashes of the whole set, and band hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +84,7 @@ def _described(docs: DataFrame, width: int, bands: int) -> DataFrame:
             cuts = np.searchsorted(owner, np.arange(n + 1))
             ends = np.concatenate([[np.uint64(0)], np.cumsum(mix(code))])
             other = np.concatenate([[np.uint64(0)], np.cumsum(mix(code ^ np.uint64(0x5851F42D4C957F2D)))])
-            band = band_codes(signatures(owner, code, n, bands * BAND_ROWS), BAND_ROWS)
+            band = band_codes(signatures(owner, code, n, bands * band_rows), band_rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -204,7 +213,7 @@ def find(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     for that one document).  Documents without words are linked with nothing.
     Rows that repeat a doc_id count as one document and get a row each.
     """
-    described = written(_described(docs, width, _bands(percent)), "shingle-sets")
+    described = written(_described(docs, width, *_bands(percent)), "shingle-sets")
     same_set = ["n_shingles", "set_a", "set_b"]
     heads = written(
         described.where("n_shingles > 0 and doc_id is not null")
@@ -225,16 +234,18 @@ def find(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     )
 
 
-def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def without_copies(docs: DataFrame, width: int = 5, percent: int = 80, stored: bool = False) -> DataFrame:
     """``docs`` with one row, one of least doc_id, of each near-duplicate group.
 
     Rows are told apart whatever their ids: those that repeat a row are copies of
     it, and those that only share its doc_id are not.  Null ids come last.
+    ``stored`` saves a copy of ``docs`` if it was read straight from Parquet files.
     """
-    rows = with_row_keys(docs, "near-copy-rows")
-    found = find(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), width, percent)
-    groups = written(found.select(F.col("doc_id").alias(ROW_KEY), "component_id"), "near-copy-groups")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
-    first = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
-    copies = written(groups.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_anti").select(ROW_KEY), "near-copies")
+    rows = with_row_keys(docs, "near-copy-rows", stored)
+    with passing_tables():
+        found = find(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), width, percent)
+        groups = written(found.select(F.col("doc_id").alias(ROW_KEY), "component_id"), "near-copy-groups")
+        order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+        first = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
+        copies = written(groups.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_anti").select(ROW_KEY), "near-copies", lasting=True)
     return rows.join(broadcast_if_small(copies), ROW_KEY, "left_anti").select(*docs.columns)

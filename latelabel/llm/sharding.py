@@ -3,8 +3,8 @@
 Documents are ordered by the hash of their text, so equal texts lie together.
 Sums of bytes over parts of that order give every document its global offset,
 and equal cuts of the total give the shards.  Copies of a text share a shard
-unless together they exceed a hundredth of one; such a group is spread over the
-cuts like any other run of documents.
+unless together they exceed one; such a group is spread over the cuts like any
+other run of documents.
 """
 
 from __future__ import annotations
@@ -52,16 +52,23 @@ def _assigned(docs: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
     crowds = written(
         sized.groupBy("text_key").agg(F.sum("size").alias("size")).where(F.col("size") * shards * 100 >= total), "sharding-crowds"
     )
-    before = sums_before(
+    before = written(sums_before(
         _placed(sized, crowds), [], _ORDER[:3], [*_ORDER[3:], "size"],
         {"bytes_before": F.col("size"), "rows_before": F.lit(1)},
+    ), "sharding-sums")
+    # A crowd's sums are made in parts, so its place comes from a sum over it; there are few crowds.
+    whole = (
+        before.where("crowd >= 0").groupBy(F.col("text_key").alias("_whole"))
+        .agg((F.min("bytes_before") + F.sum("size") / 2).alias("_middle"), F.sum("size").alias("_size"))
+        .where(F.col("_size") * shards <= total).drop("_size")
     )
-    # A text with all its copies goes where its middle byte lies; so does a row of a crowd, with its repeats.
+    before = before.join(F.broadcast(whole), F.col("text_key") == F.col("_whole"), "left").drop("_whole")
+    # A text with all its copies goes where its middle byte lies; so does a row, with its repeats, of a crowd that fits no shard.
     own = F.col("bytes_before") + F.col("size") / 2
     middle_of = lambda keys: (F.min(own).over(Window.partitionBy(*keys)) + F.max(own).over(Window.partitionBy(*keys))) / 2
-    middle = F.when(F.col("crowd") >= 0, middle_of(_ORDER)).otherwise(middle_of(_ORDER[:4]))
+    middle = F.coalesce("_middle", F.when(F.col("crowd") >= 0, middle_of(_ORDER)).otherwise(middle_of(_ORDER[:4])))
     shard = F.least(F.lit(shards - 1), F.floor(middle * shards / total)).cast("int")
-    return written(before.withColumn("shard", shard), "sharding-shards"), crowds
+    return written(before.withColumn("shard", shard).drop("_middle"), "sharding-shards"), crowds
 
 
 def plan(docs: DataFrame, shards: int) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +23,34 @@ def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: White space by Unicode, in runs too long for the look-ahead of SPLIT.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+
+
+def encoders(ranks: dict[bytes, int]) -> Callable[[str], int]:
+    """A function that counts a text's tokens.
+
+    SPLIT takes a run of white space up to its last character if text follows,
+    and whole at the end.  Long runs are cut there beforehand and merged as one
+    piece each, which gives the same tokens without the look-ahead, whose depth
+    grows with the run.
+    """
+    import tiktoken
+
+    coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding("blank", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def count(text: str) -> int:
+        n, done = 0, 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            n += len(coder.encode_ordinary(text[done : run.start()])) + len(whole.encode_ordinary(text[run.start() : end]))
+            done = end
+        return n + len(coder.encode_ordinary(text[done:]))
+
+    return count
+
+
 def lengths(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and ``length`` in tokens of every whole text; null has 0 tokens.
 
@@ -32,11 +61,9 @@ def lengths(docs: DataFrame, vocabulary: str) -> DataFrame:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read().splitlines()) if token}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        count = encoders(ranks)
         for batch in batches:
-            n = [len(coder.encode_ordinary(text.as_py() or "")) for text in batch.column("text")]
+            n = [count(text.as_py() or "") for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64())], names=["doc_id", "length"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -84,3 +84,11 @@ def test_empty_tables_give_empty_results(spark):
     none = documents(spark, []).limit(0)
     assert near_duplicates.find(none).count() == 0
     assert substring_dedup.without_repeats(none).count() == 0
+
+
+def test_low_thresholds_find_all_pairs(spark):
+    rows = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(80)]
+    rows += [" ".join(r.split()[:38]) for r in rows] + [" ".join(r.split()[32:]) for r in rows]  # about 60% and 43% of the original
+    docs = documents(spark, rows)
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.find(docs, 5, 40).collect()}
+    assert found == _components(docs.collect(), 5, 40)

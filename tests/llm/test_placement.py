@@ -86,3 +86,26 @@ def test_empty_tables_give_empty_results(spark):
     assert sharding.plan(none, 4).count() == sharding.with_shards(none, 4).count() == 0
     assert decontamination.find(none, items).count() == 0
     assert not decontamination.find(documents(spark), items).where("contaminated").count()
+
+
+def test_equal_texts_share_a_shard_if_they_fit(spark):
+    rows = [t for t in texts(n=200) if t is None or len(t) < 4_000]
+    docs = documents(spark, [*rows, *rows[:60], *rows[:20]])
+    shards = defaultdict(set)
+    for row in sharding.with_shards(docs, 12).collect():
+        shards[row.text].add(row.shard)
+    assert max(map(len, shards.values())) == 1
+    crowd = documents(spark, [*rows, *["the same text"] * 3_000])
+    found = [r.shard for r in sharding.plan(crowd, 12).where(f"size = {len('the same text') + 16}").collect()]
+    assert len(set(found)) > 1  # more than a shard holds
+
+
+def test_sources_with_shared_or_missing_ids_meet_their_targets(spark):
+    long = [" ".join(f"w{i}x{j}" for j in range(24)) for i in range(300)]
+    rows = [(i, t, "a") for i, t in enumerate(long[:100])] + [(7, t, "b") for t in long[100:200]] + [(None, t, "c") for t in long[200:]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = {r.source: r.target for r in mixing.plan(docs).select("source", "target").distinct().collect()}
+    words = Counter()
+    for row in mixing.mix(docs).collect():
+        words[row.source] += 24
+    assert all(abs(words[source] - target) <= 12 for source, target in targets.items())
