@@ -24,12 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return near_duplicates.without_copies(docs)
+    return near_duplicates.without_copies(docs, stored=True)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
-    return decontamination.without_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return decontamination.without_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), stored=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
