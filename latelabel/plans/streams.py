@@ -16,6 +16,7 @@ from latelabel.session import scratch_path
 from latelabel.sources import topics
 from latelabel.sources.tables import Tables
 from latelabel.streaming.loop import Services, replay
+from latelabel.streaming.operations import OperationsSummary
 from latelabel.streaming.services import run_service
 
 
@@ -48,7 +49,11 @@ def stream_model_perf_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ops_perf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_service(spark, tables_dir, "stream-ops-perf", ["ops_perf"]).ops_perf()
+    """The operations summary after a stream over the three topics, from the state kept for each trip."""
+    summary = OperationsSummary(spark, scratch_path(spark, "stream-ops-perf"))
+    paths = (topics.topic_path(tables_dir, topic) for topic in (topics.PICK_UPS, topics.DROP_OFFS, topics.PREDICTIONS))
+    summary.start(*(topics.read_topic(spark, path, streaming=True) for path in paths), availableNow=True).awaitTermination()
+    return summary.current()
 
 
 def monitor_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,12 +80,10 @@ def learn_from_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serve_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction records written by the inference service as pick-ups arrive,
-    with models trained by the learning step of the same loop."""
-    from latelabel.streaming.serving import run_loop
-
-    specs = Tables(spark, tables_dir).model_specs
-    service = run_loop(spark, tables_dir, specs, scratch_path(spark, "serve"))
-    return service.prediction_records()
+    with the models that the learning service had published by then."""
+    log = _replayed(spark, tables_dir).predictions.read().drop("part")
+    decoded = topics.decode_predictions(log, dedupe=False).drop("received_at")
+    return decoded.join(log, ["partition", "offset"]).select("trip_id", "model", "features", "prediction", "key", "value", "timestamp")
 
 
 def stream_trip_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,8 +99,8 @@ def arrival_times(pick_ups: DataFrame, parts: int) -> list[dt.datetime]:
     return [dt.datetime.fromtimestamp(first + (last - first) * i // parts, dt.timezone.utc) for i in range(1, parts)]
 
 
-def run_services(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
-    """Predictions, learned samples and error of each model after the services worked through both topics.
+def _replayed(spark: SparkSession, tables_dir: str, parts: int = 4) -> Services:
+    """The services after they worked through both topics.
 
     The captured records come in ``parts`` portions by time of arrival, each once
     the one before has been scored, learned and measured.  Records come faster
@@ -109,4 +112,9 @@ def run_services(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFr
     pick_ups = tables.raw(topics.PICK_UPS)
     for _ in replay(services, pick_ups, tables.raw(topics.DROP_OFFS), arrival_times(pick_ups, parts)):
         pass
-    return services.report()
+    return services
+
+
+def run_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions, learned samples and error of each model after the services worked through both topics."""
+    return _replayed(spark, tables_dir).report()

@@ -49,6 +49,10 @@ class BatchLog:
         else:
             df.write.mode("overwrite").parquet(target)
 
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch was written to its end."""
+        return path_exists(self.spark, f"{self.path}/{BATCH_COL}={int(batch_id)}/_SUCCESS")
+
     def read(self, before: int | None = None, upto: int | None = None) -> DataFrame:
         extra = f", {BUCKET_COL} int" if self.bucketed else ""
         schema = f"{self.schema}, {BATCH_COL} long{extra}"

@@ -93,6 +93,11 @@ def test_learning_service_laws(spark, split_captures, specs):
     # A restart from the same checkpoint publishes nothing new.
     again = LearningService(spark, work, specs).run(tp, max_files_per_trigger=1)
     assert again.model_table().count() == len(table)
+    # Nor does a batch that runs again after a failure.
+    versions = lambda: sorted(tuple(r) for r in again.model_table().collect())
+    published = versions()
+    again._learn(max(r["batch_id"] for r in again.models.read().collect()))
+    assert versions() == published
 
 
 def test_loop_logs_each_pair_once(spark, split_captures, specs):
