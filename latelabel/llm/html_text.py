@@ -39,7 +39,7 @@ BLOCKS = frozenset(
 OUTSIDE = frozenset("aside button dialog fieldset footer head menu nav select".split())
 #: Words in a class, id or role that say the same, if the block doesn't hold the article.
 OUTSIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
@@ -98,7 +98,7 @@ def parse(html: str) -> Block:
         elif tag == "a":
             in_link = 0 if closing else 1
             stack[-1].link_tags += not closing
-        elif tag in ("br", "hr", "img"):
+        elif tag in ("br", "hr"):
             stack[-1].parts.append(" ")
         elif tag not in BLOCKS and not (tag in OUTSIDE and tag not in EMPTY):
             continue
@@ -133,6 +133,8 @@ def _in_order(root: Block) -> list[Block]:
 def _leave_out_doubtful(root: Block) -> None:
     """Put doubtful blocks outside unless they hold a main, an h1, an article or the greater part of the text.
 
+    Within an article, a form or a block named as outside may have a heading of
+    its own, so an h1 doesn't count there.
     Comments can be longer than what they are about, and each an ``article``.  So
     an article named as one doesn't count, nor does the length of a block named
     so where the page has an article elsewhere.
@@ -142,18 +144,20 @@ def _leave_out_doubtful(root: Block) -> None:
         return
     plain = {id(block): block.chars - block.links for block in blocks}
     articles = {id(block): block.tag == "main" or block.tag == "article" and not block.named for block in blocks}
-    holds = {id(block): articles[id(block)] or block.tag == "h1" for block in blocks}
+    holds, headed = dict(articles), {id(block): block.tag == "h1" for block in blocks}
     for block in reversed(blocks):
         for child in _children(block):
             plain[id(block)] += plain[id(child)]
             holds[id(block)] |= holds[id(child)]
+            headed[id(block)] |= headed[id(child)]
     around = {id(root): 0}
     for block in blocks:
         for child in _children(block):
             around[id(child)] = around[id(block)] + articles[id(block)]
     total = sum(articles[id(block)] and plain[id(block)] > 0 for block in blocks)
     for block in blocks:
-        if block.doubtful and not holds[id(block)]:
+        within = around[id(block)] > 0 and (block.named or block.tag == "form")
+        if block.doubtful and not holds[id(block)] and not (headed[id(block)] and not within):
             major = plain[id(block)] > 0 and plain[id(block)] >= MAJOR * plain[id(root)]
             block.outside = not major or block.named and total > around[id(block)]
 
@@ -183,7 +187,7 @@ def _texts(block: Block, wanted: set[int] | None) -> list[str]:
             if part is not None:
                 work.append(None)
                 work.extend(reversed(part.parts))
-        else:
+        elif part.tag in BLOCKS:  # a button amid a sentence doesn't end its line
             lines.append("".join(run))
             run = []
     lines.append("".join(run))

@@ -171,3 +171,16 @@ def test_text_after_a_self_closed_svg_stays():
 def test_pages_keep_a_row_each(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None)], "page_id int, url string, html string")
     assert sorted((r.page_id, r.n_chars == len(r.text)) for r in html_text.extract(pages).collect()) == [(1, True), (2, True), (2, True)]
+
+
+@pytest.mark.parametrize("part", [
+    "<form><h1>Sign up</h1><p>Your address</p></form>", '<div class="comments"><h1>Comments</h1><p>First!</p></div>',
+    '<div class="adsbygoogle">Buy now</div>', '<ins class="x"><div class="ads"><h1>Offer</h1></div></ins>',
+])
+def test_headings_keep_no_form_advert_or_comment_in_an_article(part):
+    assert html_text.main_text(f"<article><h1>Title</h1>{LONG}{part}{LONG}</article>") == html_text.main_text(f"<article><h1>Title</h1>{LONG}{LONG}</article>")
+
+
+def test_inline_elements_neither_split_nor_join_words():
+    page = "<article><p>One<img src='x'>word and <b>bo</b>ld <button>Share</button>text<br>here.</p></article>"
+    assert html_text.main_text(page) == "Oneword and bold text here."
