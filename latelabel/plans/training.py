@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latelabel.functions.time import hour_start
-from latelabel.learners import knn, linear, scaler, tree
+from latelabel.learners import knn, linear, scaler, tree_history
 from latelabel.learners.samples import X_COLS, from_training_samples
 from latelabel.session import materialize
 from latelabel.sources.tables import Tables
@@ -73,10 +73,10 @@ def tree_params(t: Tables) -> dict:
 def adaptive_tree(t: Tables) -> DataFrame:
     """Tree prediction of each labelled trip before it is learned, with tree depth."""
     samples = materialize(samples_of(t, TREE))
-    model, _ = tree.train(samples, **tree_params(t))
+    history = tree_history.learn(samples, **tree_params(t))
     queries = samples.select(
         F.col("sample_id").alias("query_id"), *X_COLS, hour_start(F.col("start_at")).alias("cutoff")
     )
-    return tree.predict(model, queries).select(
+    return tree_history.predict(history, queries).select(
         F.col("query_id").alias("trip_id"), "prediction", "tree_depth"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latelabel.functions.time import micros_from_utc
+from latelabel.learners.tree_history import restarts
 from latelabel.plans import models
 from latelabel.plans.backtest import replay, trip_features
 
@@ -74,10 +74,7 @@ def tree_drift_report(trips: DataFrame, model_specs: DataFrame) -> DataFrame:
     hours = log.where(F.col("duration") >= 0).groupBy("step_start").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("prediction") - F.col("duration"))).alias("mean_abs_error")
     )
-    restarts = fitted[specs[0]["model"]].model.restarts
-    restarted = spark.createDataFrame(
-        [(micros_from_utc(step), count) for step, count in restarts.items()], "at bigint, restarted bigint"
-    ).select(F.timestamp_micros("at").alias("step_start"), "restarted")
+    restarted = restarts(fitted[specs[0]["model"]].history).withColumnRenamed("step_end", "step_start")
     # At most two rows per hour.
     so_far = Window.orderBy("step_start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     counted = (
