@@ -309,28 +309,23 @@ def latest_models(spark: SparkSession, tables_dir: str, as_of=None, model_table:
     return latest(table, t.model_specs, as_of)
 
 
-def score_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every trip's point-in-time features scored by the version in force at its start."""
+def score_models(spark: SparkSession, tables_dir: str, model_table: str | None = None) -> DataFrame:
+    """Every trip's point-in-time features scored by the version in force at its start.
+
+    Reads the versions in ``model_table`` and trains nothing; a new table is
+    trained first when none is given.
+    """
     from pyspark.sql import functions as F
 
-    from latelabel.plans import models
+    from latelabel.learners.samples import feature_vector, from_training_samples
+    from latelabel.plans import scoring
+    from latelabel.sources.models import read_model_table
 
     t = Tables(spark, tables_dir)
-    _, fitted = _trained(t)
+    table = read_model_table(spark, model_table) if model_table else train_models(spark, tables_dir)
     pit = features.features_point_in_time(events.first_seen(t.pick_ups), t.drop_offs)
-    queries = pit.select(
-        F.col("trip_id").alias("query_id"),
-        F.col("passenger_count").cast("double").alias("x0"),
-        F.col("is_weekend").cast("double").alias("x1"),
-        F.col("l1_distance").alias("x2"),
-        F.col("avg_speed_by_hour").alias("x3"),
-        F.col("hour_cos").alias("x4"),
-        F.col("hour_sin").alias("x5"),
-        F.col("pick_up_at").alias("cutoff"),
-    )
-    return models.score(fitted, queries).select(
-        F.col("query_id").alias("trip_id"), "model", "version", "prediction"
-    )
+    queries = pit.select(F.col("trip_id").alias("query_id"), *feature_vector(), F.col("pick_up_at").alias("cutoff"))
+    return scoring.score(table, queries, from_training_samples(training_samples_of(t))).withColumnRenamed("query_id", "trip_id")
 
 
 def backtest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
