@@ -1,23 +1,23 @@
 """Streaming services over the three topics, kept equal to the batch reports.
 
-One Structured Streaming query reads the pick-ups, drop-offs and predictions
-topics as a single stream of records.  Copies of a record (same topic,
-partition and offset) are dropped by Spark's stateful ``dropDuplicates``,
-whose state lives in the checkpoint.  Each micro-batch then, in
-``foreachBatch``:
-
-1. decodes its records and appends typed rows and rejected records to
-   per-batch folders;
-2. finds the trips its records touch;
-3. recomputes, for those trips only and with the batch operators, every
-   maintained result, and upserts it by trip.
+One Structured Streaming query reads the topics that the wanted results need as
+a single stream of typed records.  Each micro-batch then, in ``foreachBatch``:
+
+1. writes its records, typed or rejected, to a folder of its own in one pass;
+2. finds the trips its records touch and reads those trips' earlier records (the
+   first batch has none to look for);
+3. recomputes, for those trips only and with the batch operators, the results
+   that have rows for single trips, and upserts them by trip;
+4. adds what is new to the results that are sums: only pairs of records of which
+   one came with this batch.
 
 Because every result row belongs to one trip, recomputing a touched trip from
 all of its records so far gives exactly the batch result for that trip,
 whatever order the records arrived in: a drop-off received before its pick-up
-first yields an unmatched row, then the matched one replaces it.  Aggregates
-are kept as per-trip partial sums and summed when read.  Batch folders are
-overwritten on replay, so a restart neither loses nor doubles rows.
+first yields an unmatched row, then the matched one replaces it.  Copies of a
+record (same topic, partition and offset) belong to one trip too, so they are
+dropped where its records are read, and no memory of all offsets is kept.  Batch
+folders are overwritten on replay, so a restart neither loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from latelabel.functions.time import hour_start
 from latelabel.operators import events, features, labels, metrics
 from latelabel.session import prepare, scratch_path
 from latelabel.sources import topics
-from latelabel.streaming.state import BatchLog, KeyedLog
+from latelabel.streaming.state import BATCH_COL, BatchLog, KeyedLog, TopicLogs, once
 
 PICK_UP_SCHEMA = (
     "received_at timestamp, trip_id string, pick_up_at timestamp, passenger_count int, "
@@ -43,10 +43,6 @@ PREDICTION_SCHEMA = (
     f"received_at timestamp, trip_id string, model string, features {topics.FEATURES_TYPE}, "
     "prediction double, partition int, offset bigint"
 )
-QUARANTINE_SCHEMA = (
-    "topic string, partition int, offset bigint, received_at timestamp, key binary, "
-    "value binary, reason string"
-)
 COMPLETED_SCHEMA = (
     "trip_id string, received_at timestamp, drop_off_at timestamp, pick_up_at timestamp, "
     "pick_up_hour int, l1_distance double, duration double"
@@ -56,10 +52,11 @@ ERRORS_SCHEMA = (
     "trip_id string, model string, prediction double, duration double, drop_off_at timestamp, "
     "pick_up_hour int, abs_error double"
 )
-HOURLY_PARTS_SCHEMA = "trip_id string, pick_up_hour int, n_rows bigint, n_ok bigint, speed_sum double"
-PERF_PARTS_SCHEMA = "trip_id string, model string, err_sum double, err_n bigint"
-TREND_PARTS_SCHEMA = "trip_id string, model string, step_start timestamp, err_sum double, err_n bigint"
-OPS_PARTS_SCHEMA = "trip_id string, rows bigint, completed bigint, lag_sum double, lag_n bigint"
+# What each batch adds to the sums; counts of rows and lags (in microseconds) can be negative.
+HOURLY_PARTS_SCHEMA = "pick_up_hour int, n_rows bigint, n_ok bigint, speed_sum double"
+PERF_PARTS_SCHEMA = "model string, err_sum double, err_n bigint"
+TREND_PARTS_SCHEMA = "model string, step_start timestamp, err_sum double, err_n bigint"
+OPS_PARTS_SCHEMA = "rows bigint, completed bigint, lag_sum decimal(38,0), lag_n bigint"
 METRICS_SCHEMA = "metric string, model string, value double, change double"
 TRIP_STATE_SCHEMA = (
     "trip_id string, pick_up_received_at timestamp, pick_up_at timestamp, drop_off_at timestamp, "
@@ -84,25 +81,37 @@ class TopicPaths:
         )
 
 
-RESULTS = (
-    "first_seen",
-    "trip_state",
-    "completed",
-    "queue",
-    "errors",
-    "hourly_speed",
-    "model_perf",
-    "model_perf_trend",
-    "ops_perf",
-    "metrics",
-)
+_TRIPS = (topics.PICK_UPS, topics.DROP_OFFS)
+_ALL = (*_TRIPS, topics.PREDICTIONS)
+# The maintained results and the topics each needs.
+RESULTS = {
+    "first_seen": (topics.PICK_UPS,),
+    "trip_state": _ALL,
+    "completed": _TRIPS,
+    "queue": _ALL,
+    "errors": _ALL,
+    "hourly_speed": _TRIPS,
+    "model_perf": _ALL,
+    "model_perf_trend": _ALL,
+    "ops_perf": _ALL,
+    "metrics": _ALL,
+}
+
+
+def _now(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.where(F.col(BATCH_COL) == batch_id)
+
+
+def _before(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.where(F.col(BATCH_COL) < batch_id)
 
 
 class TripService:
     """The maintained tables of one service run, under ``work_dir``.
 
     ``results`` names the tables to keep current (all of ``RESULTS`` by
-    default); the typed logs and the quarantine are always kept.
+    default); the records of the topics these need, rejected ones included, are
+    always kept.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, results=RESULTS):
@@ -115,40 +124,37 @@ class TripService:
         self.spark = prepare(spark)
         w = work_dir.rstrip("/")
         self.work_dir = w
-        # Typed logs are laid out by trip bucket: a batch reads only its trips' buckets.
-        self.pick_ups = BatchLog(spark, f"{w}/pick_ups", PICK_UP_SCHEMA, bucketed=True)
-        self.drop_offs = BatchLog(spark, f"{w}/drop_offs", DROP_OFF_SCHEMA, bucketed=True)
-        self.predictions = BatchLog(spark, f"{w}/predictions", PREDICTION_SCHEMA, bucketed=True)
-        self.quarantine = BatchLog(spark, f"{w}/quarantine", QUARANTINE_SCHEMA)
+        # Records are laid out by trip bucket: a batch reads only its trips' buckets.
+        self.topics = {topic for result in self.results for topic in RESULTS[result]}
+        self.records_read = TopicLogs(spark, f"{w}/records", {
+            topics.PICK_UPS: PICK_UP_SCHEMA, topics.DROP_OFFS: DROP_OFF_SCHEMA, topics.PREDICTIONS: PREDICTION_SCHEMA,
+        })
+        self.pick_ups, self.drop_offs, self.predictions = (self.records_read.log(topic) for topic in _ALL)
         key = ["trip_id"]
         self.first_seen = KeyedLog(spark, f"{w}/first_seen", PICK_UP_SCHEMA, key)
         self.completed = KeyedLog(spark, f"{w}/completed_trips", COMPLETED_SCHEMA, key)
         self.queue = KeyedLog(spark, f"{w}/learning_queue", QUEUE_SCHEMA, key)
         self.errors = KeyedLog(spark, f"{w}/prediction_errors", ERRORS_SCHEMA, key)
-        self.hourly_parts = KeyedLog(spark, f"{w}/hourly_parts", HOURLY_PARTS_SCHEMA, key)
-        self.perf_parts = KeyedLog(spark, f"{w}/perf_parts", PERF_PARTS_SCHEMA, key)
-        self.trend_parts = KeyedLog(spark, f"{w}/trend_parts", TREND_PARTS_SCHEMA, key)
-        self.ops_parts = KeyedLog(spark, f"{w}/ops_parts", OPS_PARTS_SCHEMA, key)
+        self.hourly_parts = BatchLog(spark, f"{w}/hourly_parts", HOURLY_PARTS_SCHEMA)
+        self.perf_parts = BatchLog(spark, f"{w}/perf_parts", PERF_PARTS_SCHEMA)
+        self.trend_parts = BatchLog(spark, f"{w}/trend_parts", TREND_PARTS_SCHEMA)
+        self.ops_parts = BatchLog(spark, f"{w}/ops_parts", OPS_PARTS_SCHEMA)
         self.trip_state = KeyedLog(spark, f"{w}/trip_state", TRIP_STATE_SCHEMA, key)
         self.metrics = BatchLog(spark, f"{w}/metrics", METRICS_SCHEMA)
 
     # -- the stream ---------------------------------------------------------
     def records(self, paths: TopicPaths, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The three topics as one stream of records, copies dropped."""
-        parts = []
-        for topic, path in (
-            (topics.PICK_UPS, paths.pick_ups),
-            (topics.DROP_OFFS, paths.drop_offs),
-            (topics.PREDICTIONS, paths.predictions),
-        ):
-            if path is None:
+        """The topics that are needed as one stream of typed and rejected records."""
+        stream = None
+        for topic, path in zip(_ALL, (paths.pick_ups, paths.drop_offs, paths.predictions)):
+            if path is None or topic not in self.topics:
                 continue
             raw = topics.read_topic(self.spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
-            parts.append(raw.withColumn("topic", F.lit(topic)))
-        stream = parts[0]
-        for part in parts[1:]:
-            stream = stream.unionByName(part)
-        return stream.dropDuplicates(["topic", "partition", "offset"])
+            part = topics.typed_records(raw, topic).withColumn("topic", F.lit(topic))
+            if "queue" not in self.results:
+                part = part.drop("features")  # decoded only for the result that has them
+            stream = part if stream is None else stream.unionByName(part, allowMissingColumns=True)
+        return stream
 
     def run(self, paths: TopicPaths, max_files_per_trigger: int | None = None, checkpoint: str | None = None):
         """Process every record available now, then stop; resumes from ``checkpoint``."""
@@ -164,107 +170,115 @@ class TripService:
 
     # -- one micro-batch ----------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._ingest(batch, batch_id)
-            self._refresh(batch_id)
-        finally:
-            batch.unpersist()
+        self._ingest(batch, batch_id)
+        self._refresh(batch_id)
 
     def _ingest(self, batch: DataFrame, batch_id: int) -> None:
-        rejected = []
-        for topic, log in (
-            (topics.PICK_UPS, self.pick_ups),
-            (topics.DROP_OFFS, self.drop_offs),
-            (topics.PREDICTIONS, self.predictions),
-        ):
-            raw = batch.where(F.col("topic") == topic).drop("topic")
-            log.write(topics.DECODERS[topic](raw, dedupe=False), batch_id)
-            rejected.append(topics.rejected_records(raw, topic, dedupe=False))
-        self.quarantine.write(rejected[0].unionByName(rejected[1]).unionByName(rejected[2]), batch_id)
-
-    def _touched(self, batch_id: int) -> DataFrame:
-        """Trips whose results this batch can change.
+        self.records_read.write(batch, batch_id)
+
+    def quarantine(self) -> DataFrame:
+        """Every rejected record read so far, with the first reason that applies."""
+        pick_ups, drop_offs, predictions = (self.records_read.log(topic).rejected() for topic in _ALL)
+        return pick_ups.unionByName(drop_offs).unionByName(predictions)
+
+    def _touched(self, batch_id: int) -> DataFrame | None:
+        """Trips whose results this batch can change; None for the first batch, which can change all.
 
         A trip touched only by predictions matters only once it has a pick-up
         or a drop-off; skipping the others keeps a trip that is scored all the
         time but never travels (a health probe) from being recomputed in every
         batch.
         """
-        def ids(log, current):
-            rows = log.read(upto=batch_id)
-            rows = rows.where(F.col("batch_id") == batch_id) if current else rows
-            return rows.select("trip_id")
+        if batch_id == 0:
+            return None
 
-        trip_events = ids(self.pick_ups, True).unionByName(ids(self.drop_offs, True))
-        travelled = ids(self.pick_ups, False).unionByName(ids(self.drop_offs, False))
-        scored = ids(self.predictions, True).join(travelled, "trip_id", "left_semi")
-        return trip_events.unionByName(scored).distinct()
-
-    def _refresh(self, batch_id: int) -> None:
-        touched = self._touched(batch_id).persist()
+        def ids(log: BatchLog) -> DataFrame:
+            return _now(log.read(upto=batch_id), batch_id).select("trip_id")
 
-        def scoped(log: BatchLog) -> DataFrame:
-            return log.read_trips(touched, batch_id)
+        scored = ids(self.predictions).distinct()
+        travelled = self.pick_ups.read_trips(scored, batch_id).select("trip_id").unionByName(
+            self.drop_offs.read_trips(scored, batch_id).select("trip_id")
+        )
+        return ids(self.pick_ups).unionByName(ids(self.drop_offs)).unionByName(travelled).distinct()
 
-        pu, do, pr = scoped(self.pick_ups), scoped(self.drop_offs), scoped(self.predictions)
+    def _refresh(self, batch_id: int) -> None:
+        touched = self._touched(batch_id)
+        if touched is not None:
+            touched = touched.persist()
         want = self.results
+        # Copies of a record change no first record, last answer or count of models, so these are read as they are.
+        pick_ups, drop_offs, answers = (
+            log.read_trips(touched, batch_id) for log in (self.pick_ups, self.drop_offs, self.predictions)
+        )
+        pu, do = once(pick_ups), once(drop_offs)
+        pr = once(answers if "queue" in want else answers.drop("features"))
         completed = labels.completed_trips(do, pu)
-        errors = labels.prediction_errors(pr, completed)
         if want & {"first_seen", "trip_state"}:
-            first = events.first_seen(pu)
+            first = events.first_seen(pick_ups)
             if "first_seen" in want:
                 self.first_seen.upsert(first, touched, batch_id)
             if "trip_state" in want:
-                self.trip_state.upsert(events.trip_state(first, do, pr), touched, batch_id)
+                self.trip_state.upsert(events.trip_state(first, drop_offs, answers), touched, batch_id)
         if "completed" in want:
             self.completed.upsert(completed, touched, batch_id)
         if "queue" in want:
             self.queue.upsert(labels.learning_queue(pr, completed), touched, batch_id)
         if "errors" in want:
-            self.errors.upsert(errors, touched, batch_id)
-        if "hourly_speed" in want:
-            speed = features.trip_speed(completed)
-            self.hourly_parts.upsert(
-                completed.groupBy("trip_id", "pick_up_hour").agg(
-                    F.count(F.lit(1)).alias("n_rows"),
-                    F.count(speed).alias("n_ok"),
-                    F.sum(speed).alias("speed_sum"),
-                ),
-                touched,
-                batch_id,
-            )
-        if "model_perf" in want:
-            self.perf_parts.upsert(
-                errors.groupBy("trip_id", "model").agg(
-                    F.sum("abs_error").alias("err_sum"), F.count("abs_error").alias("err_n")
-                ),
-                touched,
-                batch_id,
+            self.errors.upsert(labels.prediction_errors(pr, completed), touched, batch_id)
+        if want & {"hourly_speed", "model_perf", "model_perf_trend", "ops_perf"}:
+            self._add(pu, do, pr, answers, batch_id)
+        if "metrics" in want:
+            self._publish_metrics(batch_id)
+        if touched is not None:
+            touched.unpersist()
+
+    def _add(self, pu: DataFrame, do: DataFrame, pr: DataFrame, answers: DataFrame, batch_id: int) -> None:
+        """Add to the sums what the batch's records bring, alone or paired with earlier ones."""
+        want, later = self.results, batch_id > 0
+        completed = new_completed = labels.completed_trips(do, pu)
+        if later:
+            new_completed = labels.completed_trips(_now(do, batch_id), pu).unionByName(
+                labels.completed_trips(_before(do, batch_id), _now(pu, batch_id), keep_orphans=False)
             )
-        if "model_perf_trend" in want:
-            self.trend_parts.upsert(
-                errors.where(F.col("abs_error").isNotNull())
-                .groupBy("trip_id", "model", hour_start(F.col("drop_off_at")).alias("step_start"))
-                .agg(F.sum("abs_error").alias("err_sum"), F.count(F.lit(1)).alias("err_n")),
-                touched,
-                batch_id,
+        if "hourly_speed" in want:
+            speed = features.trip_speed(new_completed)
+            parts = new_completed.groupBy("pick_up_hour").agg(
+                F.count(F.lit(1)).alias("n_rows"), F.count(speed).alias("n_ok"), F.sum(speed).alias("speed_sum")
             )
+            if later:
+                # Drop-offs that were without a pick-up until now leave the NULL hour.
+                found = events.orphan_drop_offs(_before(do, batch_id), _before(pu, batch_id)).join(
+                    _now(pu, batch_id), "trip_id", "left_semi"
+                )
+                parts = parts.unionByName(found.agg((-F.count(F.lit(1))).alias("n_rows")), allowMissingColumns=True)
+            self.hourly_parts.write(parts, batch_id)
+        if want & {"model_perf", "model_perf_trend"}:
+            errors = labels.prediction_errors(_now(pr, batch_id) if later else pr, completed)
+            if later:
+                errors = errors.unionByName(labels.prediction_errors(_before(pr, batch_id), new_completed))
+            # Both results sum the same errors, so these are reduced once, to hours.
+            by_hour = errors.groupBy(
+                "model", F.when(F.col("abs_error").isNotNull(), hour_start(F.col("drop_off_at"))).alias("step_start")
+            ).agg(F.sum("abs_error").alias("err_sum"), F.count("abs_error").alias("err_n"))
+            self.trend_parts.write(by_hour, batch_id)
+            if "model_perf" in want:
+                parts = _now(self.trend_parts.read(), batch_id).groupBy("model")
+                self.perf_parts.write(parts.agg(F.sum("err_sum").alias("err_sum"), F.sum("err_n").alias("err_n")), batch_id)
         if "ops_perf" in want:
-            status = metrics.trip_status(pu, do, pr)
-            self.ops_parts.upsert(
-                status.groupBy("trip_id").agg(
-                    F.count(F.lit(1)).alias("rows"),
-                    F.count("drop_off_at").alias("completed"),
-                    F.sum("prediction_lag").alias("lag_sum"),
-                    F.count("prediction_lag").alias("lag_n"),
-                ),
-                touched,
-                batch_id,
-            )
-        if "metrics" in want:
-            self._publish_metrics(batch_id)
-        touched.unpersist()
+            def summary(some, sign: int) -> DataFrame:
+                status = metrics.trip_status(some(pu), some(do), some(answers))
+                lag = F.unix_micros("last_prediction_at") - F.unix_micros("pick_up_received_at")
+                return status.agg(
+                    (sign * F.count(F.lit(1))).alias("rows"),
+                    (sign * F.count("drop_off_at")).alias("completed"),
+                    (sign * F.coalesce(F.sum(lag.cast("decimal(28,0)")), F.lit(0))).cast("decimal(38,0)").alias("lag_sum"),
+                    (sign * F.count(lag)).alias("lag_n"),
+                )
+
+            parts = summary(lambda rows: rows, 1)
+            if later:
+                parts = parts.unionByName(summary(lambda rows: _before(rows, batch_id), -1))
+            self.ops_parts.write(parts, batch_id)
 
     def _publish_metrics(self, batch_id: int) -> None:
         """The monitoring table after this batch, with each model's change."""
@@ -295,14 +309,15 @@ class TripService:
 
     # -- readers ------------------------------------------------------------
     def hourly_speed(self, upto: int | None = None) -> DataFrame:
-        parts = self.hourly_parts.current(upto)
-        agg = parts.groupBy("pick_up_hour").agg(F.sum("n_ok").alias("_n"), F.sum("speed_sum").alias("_s"))
-        return agg.select(
+        agg = self.hourly_parts.read(upto=upto).groupBy("pick_up_hour").agg(
+            F.sum("n_rows").alias("_rows"), F.sum("n_ok").alias("_n"), F.sum("speed_sum").alias("_s")
+        )
+        return agg.where(F.col("_rows") > 0).select(
             "pick_up_hour", F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("avg_speed_by_hour")
         )
 
     def model_perf(self, upto: int | None = None) -> DataFrame:
-        agg = self.perf_parts.current(upto).groupBy("model").agg(
+        agg = self.perf_parts.read(upto=upto).groupBy("model").agg(
             F.sum("err_sum").alias("_s"), F.sum("err_n").alias("_n")
         )
         return agg.select(
@@ -310,7 +325,7 @@ class TripService:
         )
 
     def model_perf_trend(self, upto: int | None = None) -> DataFrame:
-        per_step = self.trend_parts.current(upto).groupBy("model", "step_start").agg(
+        per_step = self.trend_parts.read(upto=upto).where("err_n > 0").groupBy("model", "step_start").agg(
             F.sum("err_sum").alias("_s"), F.sum("err_n").alias("_n")
         )
         running = Window.partitionBy("model").orderBy("step_start").rowsBetween(Window.unboundedPreceding, 0)
@@ -324,14 +339,14 @@ class TripService:
         return out.withColumn("mae_change", F.col("mae_to_date") - F.lag("mae_to_date").over(prev))
 
     def ops_perf(self, upto: int | None = None) -> DataFrame:
-        agg = self.ops_parts.current(upto).agg(
+        agg = self.ops_parts.read(upto=upto).agg(
             F.sum("rows").alias("_rows"),
             F.sum("completed").alias("_done"),
             F.sum("lag_sum").alias("_ls"),
             F.sum("lag_n").alias("_ln"),
         )
         return agg.select(
-            F.when(F.col("_ln") > 0, F.col("_ls") / F.col("_ln")).alias("prediction_lag"),
+            F.when(F.col("_ln") > 0, F.col("_ls").cast("double") / F.col("_ln") / 1e6).alias("prediction_lag"),
             F.coalesce(F.col("_done"), F.lit(0)).cast("long").alias("trips_completed"),
             (F.coalesce(F.col("_rows"), F.lit(0)) - F.coalesce(F.col("_done"), F.lit(0))).cast("long").alias(
                 "trips_in_progress"
@@ -355,8 +370,4 @@ class IngestService(TripService):
     appended per micro-batch and resumable from the checkpoint."""
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._ingest(batch, batch_id)
-        finally:
-            batch.unpersist()
+        self._ingest(batch, batch_id)

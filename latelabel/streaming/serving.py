@@ -27,8 +27,8 @@ from latelabel.sources import topics
 from latelabel.sources.models import MODEL_COLUMNS, latest_models
 from latelabel.streaming.features import FEATURE_ROW_SCHEMA, stream_feature_rows
 from latelabel.streaming.learning import LearningService, predict_from_state
-from latelabel.streaming.services import TopicPaths, TripService
-from latelabel.streaming.state import BatchLog
+from latelabel.streaming.services import PREDICTION_SCHEMA, TopicPaths, TripService
+from latelabel.streaming.state import BatchLog, once
 
 RECORD_LOG_SCHEMA = (
     f"trip_id string, model string, features {topics.FEATURES_TYPE}, prediction double, "
@@ -39,11 +39,9 @@ REFRESH_SECONDS = 30
 
 def _new_first_seen(service: TripService, emitted: BatchLog, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """First-seen pick-ups of trips touched now and not emitted before, and all so far."""
-    touched = service._touched(batch_id)
-    pick_ups = service.pick_ups.read(upto=batch_id).drop("batch_id")
-    first = events.first_seen(pick_ups.join(touched, "trip_id", "left_semi"))
+    first = events.first_seen(service.pick_ups.read_trips(service._touched(batch_id), batch_id))
     done = emitted.read(before=batch_id).select("trip_id")
-    return first.join(done, "trip_id", "left_anti"), events.first_seen(pick_ups)
+    return first.join(done, "trip_id", "left_anti"), events.first_seen(service.pick_ups.read(upto=batch_id))
 
 
 class FeatureService(TripService):
@@ -54,12 +52,8 @@ class FeatureService(TripService):
         self.features = BatchLog(spark, f"{self.work_dir}/features", FEATURE_ROW_SCHEMA)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._ingest(batch, batch_id)
-            self._emit_features(batch_id)
-        finally:
-            batch.unpersist()
+        self._ingest(batch, batch_id)
+        self._emit_features(batch_id)
 
     def _emit_features(self, batch_id: int) -> DataFrame:
         new, so_far = _new_first_seen(self, self.features, batch_id)
@@ -67,7 +61,7 @@ class FeatureService(TripService):
         if new.isEmpty():
             rows = self.spark.createDataFrame([], FEATURE_ROW_SCHEMA)
         else:
-            drops = self.drop_offs.read(upto=batch_id).drop("batch_id")
+            drops = once(self.drop_offs.read(upto=batch_id)).drop("batch_id")
             rows = stream_feature_rows(new, so_far, drops)
         self.features.write(rows, batch_id)
         new.unpersist()
@@ -81,6 +75,8 @@ class LoopService(LearningService, FeatureService):
         LearningService.__init__(self, spark, work_dir, model_specs, model_table)
         self.features = BatchLog(spark, f"{self.work_dir}/features", FEATURE_ROW_SCHEMA)
         self.records_log = BatchLog(spark, f"{self.work_dir}/prediction_records", RECORD_LOG_SCHEMA)
+        # The predictions of this service itself, not of a topic that it reads.
+        self.predictions = BatchLog(spark, f"{self.work_dir}/predictions", PREDICTION_SCHEMA, bucketed=True)
         self._cache = None
         self._cache_at = 0.0
         self._specs_df = model_specs
@@ -95,14 +91,10 @@ class LoopService(LearningService, FeatureService):
         return self._cache
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._ingest(batch, batch_id)
-            feats = self._emit_features(batch_id)
-            self._serve(feats, batch_id)
-            self._learn(batch_id)
-        finally:
-            batch.unpersist()
+        self._ingest(batch, batch_id)
+        feats = self._emit_features(batch_id)
+        self._serve(feats, batch_id)
+        self._learn(batch_id)
 
     def _serve(self, feats: DataFrame, batch_id: int) -> None:
         models = self._models(batch_id)
