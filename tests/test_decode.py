@@ -83,6 +83,19 @@ def test_pick_up_fields(spark):
     assert got["4"]["pick_up_at"] is None
 
 
+def test_pick_up_fields_are_read_at_once_in_every_form(spark):
+    # Made-up values: numbers as strings, with fractions or exponents, out of range, and of other types.
+    forms = ["-73.5", '"-73.5"', '"1.5d"', "1e999", '"NaN"', "true", "3.0", "7", '" 8 "', "2.5", "99999999999", "null", "[1]", '{"a": 1}']
+    values = [f'{{"passenger_count": {v}, "pickup_longitude": {v}, "pickup_datetime": "2026-03-02T08:00:00"}}' for v in forms]
+    raw = records(spark, [(str(i), v, 0, i, T0) for i, v in enumerate(values)])
+    out = topics.decode_pick_ups(raw)
+    got = out.orderBy("offset").select("passenger_count", "pick_up_longitude", "pick_up_at").collect()
+    assert [r[0] for r in got] == [None] * 6 + [3, 7, 8] + [None] * 5
+    assert [r[1] for r in got] == [-73.5, -73.5, None, None, None, None, 3.0, 7.0, 8.0, 2.5, 99999999999.0, None, None, None]
+    assert all(r[2] == dt.datetime(2026, 3, 2, 8) for r in got)
+    assert "from_json" in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_drop_off_reads_only_its_field(spark):
     raw = records(
         spark,
