@@ -174,3 +174,17 @@ def test_integer_field_is_strict(spark):
     raw = records(spark, [(k, {"passenger_count": v}, 0, i, T0) for i, (k, v) in enumerate(values)])
     got = {r["trip_id"]: r["passenger_count"] for r in topics.decode_pick_ups(raw).collect()}
     assert got == {"a": 2, "b": 7, "c": None, "d": None, "e": None, "f": 3, "g": None}
+
+
+def test_logged_features_are_read_at_once(spark):
+    # Each read of a parsed value costs about as much as parsing it, so six features must not take six reads.
+    raw = records(spark, [("1#m", {"features": {"passenger_count": 2}, "prediction": 1}, 0, 0, T0)])
+    plan = topics.typed_records(raw, topics.PREDICTIONS)._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.count("try_variant_get(") <= 4  # the value's end, the features, and the prediction's text where it is checked and cast
+
+
+def test_logged_passenger_count_is_strict(spark):
+    values = [2, "7", 2.5, True, "x", " 3 ", None, {}]
+    raw = records(spark, [(f"{i}#m", {"features": {"passenger_count": v}}, 0, i, T0) for i, v in enumerate(values)])
+    got = {int(r["trip_id"]): r["features"]["passenger_count"] for r in topics.decode_predictions(raw).collect()}
+    assert [got[i] for i in range(len(values))] == [2, 7, None, None, None, 3, None, None]
